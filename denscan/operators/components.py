@@ -15,10 +15,10 @@ a round changes no label, every component carries its smallest vertex.  The
 only data at the driver is one count per round.
 
 Components never cross the optional group ``keys``: vertex ids need only be
-unique within a group.  Each round's labels are written to the shared
-checkpoint folder (``DataFrame.checkpoint``) or, for restartable jobs, to a
-state folder as parquet, so lineage stays one round long and a lost
-executor recomputes at most one round.
+unique within a group.  Each round's labels are written as parquet to a
+state folder (by default a fresh one under the shared checkpoint folder),
+so lineage stays one round long, a lost executor recomputes at most one
+round, and a stopped job resumes from its last finished round.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from denscan.functions.keys import join_on
-from denscan.session import checkpoint_root, path_exists, read_marker, write_marker
+from denscan.session import new_work_dir, path_exists, read_marker, write_marker
 
 
 class NotConverged(RuntimeError):
@@ -92,12 +92,8 @@ def connected_components(
     keys = list(keys or [])
     spark = edges.sparkSession
     if state_dir is None:
-        checkpoint_root(spark)
-    e = undirected_edges(edges, keys, src, dst)
-    if state_dir is not None:
-        e = _materialize_edges(spark, e, state_dir)
-    else:
-        e = e.checkpoint(eager=True)
+        state_dir = new_work_dir(spark, "components")
+    e = _materialize_edges(spark, undirected_edges(edges, keys, src, dst), state_dir)
 
     start, labels = _resume(spark, state_dir) if state_dir else (0, None)
     if labels is None:
@@ -120,12 +116,10 @@ def _materialize_edges(spark: SparkSession, e: DataFrame, state_dir: str) -> Dat
     return spark.read.parquet(path)
 
 
-def _save(spark: SparkSession, df: DataFrame, state_dir: str | None, rnd: int) -> DataFrame:
-    if state_dir is None:
-        return df.checkpoint(eager=True)
-    path = f"{state_dir}/labels/round={rnd}"
+def _save(spark: SparkSession, df: DataFrame, state_dir: str, rnd: int) -> DataFrame:
+    path = f"{state_dir}/labels/round_{rnd}"
     df.write.mode("overwrite").parquet(path)
-    write_marker(spark, f"{state_dir}/labels/round={rnd}.done", "ok")
+    write_marker(spark, f"{state_dir}/labels/round_{rnd}.done", "ok")
     write_marker(spark, f"{state_dir}/last_round", str(rnd))
     return spark.read.parquet(path)
 
@@ -135,7 +129,7 @@ def _resume(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]
     if last is None:
         return 0, None
     rnd = int(last.strip())
-    path = f"{state_dir}/labels/round={rnd}"
+    path = f"{state_dir}/labels/round_{rnd}"
     if not path_exists(spark, f"{path}.done"):
         return 0, None
     df = spark.read.parquet(path)

@@ -41,6 +41,7 @@ from denscan.functions.geometry import HALF_OFFSETS, OTHER_OFFSETS
 from denscan.functions.keys import join_on
 from denscan.operators.components import connected_components
 from denscan.operators.neighbors import cell_pairs, coordinate_table, core_flags
+from denscan.session import materialize
 
 NOISE = -1
 
@@ -61,9 +62,11 @@ def cluster_coordinates(
       coordinate columns needed to find their core neighbours: one row per
       non-core coordinate.
     """
-    coords = coordinate_table(points, keys, id_col)
-    flags = core_flags(coords, keys, exact_counts)
-    flags = flags.persist()
+    # Tables written to the shared checkpoint folder at the points that
+    # later steps read several times: they keep every plan small and let a
+    # lost executor recompute from there instead of from the scan.
+    coords = materialize(coordinate_table(points, keys, id_col), "coordinates")
+    flags = materialize(core_flags(coords, keys, exact_counts), "core_flags")
 
     cores = flags.where(F.col("is_core"))
     core_cells = cores.groupBy(*keys, "cx", "cy").agg(F.min("min_id").alias("vid"))
@@ -79,12 +82,12 @@ def cluster_coordinates(
         core_cells, comp.select(*keys, F.col("vertex").alias("vid"), F.col("component").alias("cluster_id")),
         keys + ["vid"],
     ).select(*keys, "cx", "cy", "cluster_id")
-    cell_cluster = cell_cluster.persist()
+    cell_cluster = materialize(cell_cluster, "cell_clusters")
 
     core_cols = [*keys, "x", "y", "w", "min_id", "eps", "min_pts", "cx", "cy", "cluster_id"]
     if exact_counts:
         core_cols.append("n_neighbors")
-    labeled_cores = join_on(cores, cell_cluster, keys + ["cx", "cy"]).select(*core_cols)
+    labeled_cores = materialize(join_on(cores, cell_cluster, keys + ["cx", "cy"]).select(*core_cols), "labeled_cores")
 
     others = flags.where(~F.col("is_core"))
     others = join_on(

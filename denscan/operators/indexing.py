@@ -35,7 +35,9 @@ def dense_index(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *keys, *order).checkpoint(eager=True)
+    cached = df.repartitionByRange(n, *keys, *order).persist()
+    ranged = cached.checkpoint(eager=True)
+    cached.unpersist()
     ranged = ranged.withColumn("__pid", F.spark_partition_id())
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__pid", *keys).orderBy(*order)) - 1

@@ -84,3 +84,18 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a parquet table in the shared checkpoint folder and
+    read it back.
+
+    This cuts the lineage (a lost executor recomputes from the table, not
+    from the scan), keeps later plans small, computes the input once (an
+    eager ``checkpoint`` runs it twice unless cached) and gives the
+    optimizer exact sizes for join planning.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, f"tables/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
