@@ -55,14 +55,25 @@ def _initial_labels(e: DataFrame, keys: list[str], vertices: DataFrame | None) -
 
 
 def _round(e: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
-    """One propagation + pointer-jump round; adds ``changed``."""
+    """One round: propagate, hook, jump; adds ``changed``.
+
+    * propagate: a vertex takes the smallest label among its neighbours;
+    * hook: the vertex its old label names (its parent) is offered the same
+      label, so whole trees merge at once instead of vertex by vertex;
+    * jump: a vertex takes its new parent's new label.
+    """
     msgs = join_on(
         e, labels.select(*keys, F.col("vertex").alias("v"), F.col("label").alias("lv")), keys + ["v"]
     )
     best = msgs.groupBy(*keys, "u").agg(F.min("lv").alias("m")).withColumnRenamed("u", "vertex")
-    step = join_on(labels, best, keys + ["vertex"], "left").select(
-        *keys, "vertex", F.col("label").alias("old"),
-        F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
+    j = join_on(labels, best, keys + ["vertex"], "left")
+    own = j.select(*keys, "vertex", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("lbl"),
+                   F.col("label").alias("old"))
+    hook = j.where(F.col("m") < F.col("label")).select(
+        *keys, F.col("label").alias("vertex"), F.col("m").alias("lbl"), F.lit(None).cast("bigint").alias("old")
+    )
+    step = own.unionByName(hook).groupBy(*keys, "vertex").agg(
+        F.min("lbl").alias("label"), F.max("old").alias("old")
     )
     parent = step.select(*keys, F.col("vertex").alias("label"), F.col("label").alias("plabel"))
     jumped = join_on(step, parent, keys + ["label"], "left")
@@ -101,9 +112,8 @@ def connected_components(
         labels = _save(spark, labels, state_dir, 0)
     for rnd in range(start + 1, max_rounds + 1):
         nxt = _save(spark, _round(e, labels, keys), state_dir, rnd)
-        changed = nxt.where(F.col("changed")).limit(1).count()
         labels = nxt.drop("changed")
-        if changed == 0:
+        if not _any_changed(spark, state_dir, rnd):
             return labels.withColumnRenamed("label", "component")
     raise NotConverged(f"labels still changing after {max_rounds} rounds")
 
@@ -118,12 +128,21 @@ def _materialize_edges(spark: SparkSession, e: DataFrame, state_dir: str) -> Dat
 
 def _save(spark: SparkSession, df: DataFrame, state_dir: str, rnd: int) -> DataFrame:
     path = f"{state_dir}/labels/round_{rnd}"
-    df.write.mode("overwrite").parquet(path)
+    if "changed" in df.columns:
+        # Partitioning by the flag lets the loop see whether anything changed
+        # from the folder names alone, without another job.
+        df.write.mode("overwrite").partitionBy("changed").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     write_marker(spark, f"{state_dir}/labels/round_{rnd}.done", "ok")
     write_marker(spark, f"{state_dir}/last_round", str(rnd))
     return spark.read.parquet(path)
 
 
+def _any_changed(spark: SparkSession, state_dir: str, rnd: int) -> bool:
+    return path_exists(spark, f"{state_dir}/labels/round_{rnd}/changed=true")
+
+
 def _resume(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]:
     last = read_marker(spark, f"{state_dir}/last_round")
     if last is None:
@@ -133,8 +152,4 @@ def _resume(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]
     if not path_exists(spark, f"{path}.done"):
         return 0, None
     df = spark.read.parquet(path)
-    if "changed" in df.columns:
-        if df.where(F.col("changed")).limit(1).count() == 0:
-            return rnd, df.drop("changed")
-        df = df.drop("changed")
-    return rnd, df
+    return rnd, df.drop("changed") if "changed" in df.columns else df
