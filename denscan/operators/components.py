@@ -123,7 +123,7 @@ def _materialize_edges(spark: SparkSession, e: DataFrame, state_dir: str) -> Dat
     if read_marker(spark, f"{state_dir}/edges.done") is None:
         e.write.mode("overwrite").parquet(path)
         write_marker(spark, f"{state_dir}/edges.done", "ok")
-    return spark.read.parquet(path)
+    return spark.read.schema(e.schema).parquet(path)
 
 
 def _save(spark: SparkSession, df: DataFrame, state_dir: str, rnd: int) -> DataFrame:
@@ -136,7 +136,7 @@ def _save(spark: SparkSession, df: DataFrame, state_dir: str, rnd: int) -> DataF
         df.write.mode("overwrite").parquet(path)
     write_marker(spark, f"{state_dir}/labels/round_{rnd}.done", "ok")
     write_marker(spark, f"{state_dir}/last_round", str(rnd))
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _any_changed(spark: SparkSession, state_dir: str, rnd: int) -> bool:

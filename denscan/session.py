@@ -98,4 +98,4 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = new_work_dir(spark, f"tables/{name}")
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
