@@ -2,12 +2,14 @@
 
 Iterative jobs cut their lineage by writing tables into the folder the
 cluster names in ``spark.checkpoint.dir``.  That folder must be on a file
-system every executor can reach (HDFS, S3, ...); it is read from the session
-and never invented here.
+system every executor can reach (HDFS, S3, ...); it is read from the session.
+Only a single-machine session (``local[...]`` master) without the setting
+gets a fresh scratch folder of its own, since all its tasks share one disk.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +18,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Raises when the session names none, because iterative jobs cannot be
-    made restartable without it.
+    A cluster session must name one: iterative jobs cannot be made
+    restartable without it, and a machine-local folder would be lost with
+    its executor.  A local session without the setting gets a new scratch
+    folder, recorded in the session so later calls reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: iterative jobs need a shared "
