@@ -51,6 +51,7 @@ def cluster_coordinates(
     keys: list[str],
     id_col: str = "point_id",
     exact_counts: bool = False,
+    core_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster the distinct coordinates of ``points``.
 
@@ -61,11 +62,14 @@ def cluster_coordinates(
     * others: keys, x, y, w, min_id, cx, cy, cell_cluster, plus the
       coordinate columns needed to find their core neighbours: one row per
       non-core coordinate.
+
+    ``core_col`` names precomputed core flags on ``points`` to use instead
+    of counting neighbours.
     """
     # Tables written to the shared checkpoint folder at the points that
     # later steps read several times: they keep every plan small and let a
     # lost executor recompute from there instead of from the scan.
-    coords = materialize(coordinate_table(points, keys, id_col), "coordinates")
+    coords = materialize(coordinate_table(points, keys, id_col, core_col), "coordinates")
     flags = materialize(core_flags(coords, keys, exact_counts), "core_flags")
 
     cores = flags.where(F.col("is_core"))
@@ -120,12 +124,13 @@ def dbscan_coordinates(
     id_col: str = "point_id",
     border: str = "first",
     exact_counts: bool = False,
+    core_col: str | None = None,
 ) -> DataFrame:
     """Coordinate-level labels: keys, x, y, cluster_id, is_core (+ n_neighbors).
 
     With ``border="all"`` a border coordinate has one row per cluster.
     """
-    cores, others = cluster_coordinates(points, keys, id_col, exact_counts)
+    cores, others = cluster_coordinates(points, keys, id_col, exact_counts, core_col)
     extra = ["n_neighbors"] if exact_counts else []
     links = border_links(others, cores, keys)
     if border == "first":

@@ -33,19 +33,23 @@ from denscan.functions.geometry import (
 from denscan.functions.keys import and_all, join_on, same_keys
 
 
-def coordinate_table(points: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+def coordinate_table(points: DataFrame, keys: list[str], id_col: str, core_col: str | None = None) -> DataFrame:
     """Distinct coordinates per group with their weight and smallest id.
 
     ``points`` needs the group ``keys``, ``id_col``, ``x``, ``y`` and the
     group's ``eps`` and ``min_pts`` columns.  Output columns: keys, x, y,
-    eps, min_pts, w (points on the coordinate), min_id, cx, cy (small cell).
+    eps, min_pts, w (points on the coordinate), min_id, cx, cy (small cell),
+    and ``given_core`` when ``core_col`` names precomputed core flags.
     """
-    coords = points.groupBy(*keys, "x", "y").agg(
+    aggs = [
         F.count(F.lit(1)).alias("w"),
         F.min(id_col).alias("min_id"),
         F.max("eps").alias("eps"),
         F.max("min_pts").alias("min_pts"),
-    )
+    ]
+    if core_col:
+        aggs.append(F.max(core_col).alias("given_core"))
+    coords = points.groupBy(*keys, "x", "y").agg(*aggs)
     side = small_cell_side("eps")
     return coords.withColumn("cx", cell_index("x", side)).withColumn("cy", cell_index("y", side))
 
@@ -127,6 +131,10 @@ def core_flags(coords: DataFrame, keys: list[str], exact_counts: bool = False) -
         out = neighbor_counts(coords, keys)
         return out.withColumn("is_core", F.col("n_neighbors") >= F.col("min_pts"))
     with_w = join_on(coords, cell_weights(coords, keys), keys + ["cx", "cy"])
+    if "given_core" in coords.columns:
+        # Flags computed elsewhere (for example over a point's whole
+        # neighbourhood while ``coords`` is one partial area).
+        return with_w.withColumnRenamed("given_core", "is_core")
     dense = with_w.where(F.col("cell_w") >= F.col("min_pts")).withColumn("is_core", F.lit(True))
     sparse = with_w.where(F.col("cell_w") < F.col("min_pts"))
     pairs = cell_pairs(sparse, coords, keys, OTHER_OFFSETS, [], ["w"])

@@ -76,9 +76,9 @@ EVENTS_CLUSTER_SUMMARY_SQL = with_ctes(EVENT_POINTS_CTE, dbscan_ctes(_EV_PTS)) +
   SELECT p.pk, p.id, p.x, p.y, b.cluster_id, FALSE, n.n
   FROM pts p JOIN blinks b USING (pk) JOIN counts n USING (pk))
 SELECT cluster_id,
-       arg_max(id, (CASE WHEN is_core THEN n_neighbors END, -id, -x, -y)) AS rep_id,
-       arg_max(x, (CASE WHEN is_core THEN n_neighbors END, -id, -x, -y)) AS rep_x,
-       arg_max(y, (CASE WHEN is_core THEN n_neighbors END, -id, -x, -y)) AS rep_y,
+       arg_max(id, (n_neighbors, -id, -x, -y)) FILTER (WHERE is_core) AS rep_id,
+       arg_max(x, (n_neighbors, -id, -x, -y)) FILTER (WHERE is_core) AS rep_x,
+       arg_max(y, (n_neighbors, -id, -x, -y)) FILTER (WHERE is_core) AS rep_y,
        max(n_neighbors) FILTER (WHERE is_core) AS n_neighbors,
        count(DISTINCT (id, x, y)) AS n_points
 FROM members GROUP BY cluster_id"""

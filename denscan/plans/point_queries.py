@@ -323,9 +323,9 @@ def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLUSTER_SUMMARY_SQL = _LABELS + _MEMBERS + """
 SELECT g AS dataset, cluster_id,
-       arg_max(id, (CASE WHEN is_core THEN n_neighbors END, -id)) AS rep_id,
-       arg_max(x, (CASE WHEN is_core THEN n_neighbors END, -id)) AS rep_x,
-       arg_max(y, (CASE WHEN is_core THEN n_neighbors END, -id)) AS rep_y,
+       arg_max(id, (n_neighbors, -id)) FILTER (WHERE is_core) AS rep_id,
+       arg_max(x, (n_neighbors, -id)) FILTER (WHERE is_core) AS rep_x,
+       arg_max(y, (n_neighbors, -id)) FILTER (WHERE is_core) AS rep_y,
        max(n_neighbors) FILTER (WHERE is_core) AS n_neighbors,
        count(DISTINCT id) AS n_points
 FROM members GROUP BY g, cluster_id"""
