@@ -428,3 +428,94 @@ DAILY_WINDOW_DBSCAN_SQL = with_ctes(CLEAN_POINTS_CTE, dbscan_ctes("""
   FROM clean JOIN first_params USING (dataset)""")) + """
 SELECT p.id AS point_id, p.dataset, p.day, l.cluster_id, l.is_core
 FROM pts p JOIN labels l USING (pk)"""
+
+
+# ------------------------------------------------------- deliveries --
+
+
+def point_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points delivered more than once (as distinct rows), with how far the
+    latest delivery moved from the earliest.
+
+    One grouped aggregation per point_id with map-side partial aggregation:
+    the earliest and latest rows are picked with ``min`` over ordered
+    structs (earliest / latest ingested_at, ties to the smallest x, y, note,
+    nulls lowest), so no window gathers a point's rows.
+    """
+    pts = read_table(spark, tables_dir, "points")
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ingested_at)")
+    first = F.min(F.struct(micros.alias("t"), "x", "y", "note"))
+    last = F.min(F.struct((-micros).alias("t"), "x", "y", "note"))
+    agg = pts.groupBy("point_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct(*pts.columns)).alias("n_distinct"),
+        first.alias("f"), last.alias("l"),
+    )
+    dx = F.col("l.x") - F.col("f.x")
+    dy = F.col("l.y") - F.col("f.y")
+    return agg.where(F.col("n_distinct") >= 2).select(
+        "point_id", "n_rows", "n_distinct",
+        F.col("f.x").alias("first_x"), F.col("f.y").alias("first_y"),
+        F.col("l.x").alias("last_x"), F.col("l.y").alias("last_y"),
+        F.sqrt((dx * dx + dy * dy).cast("double")).alias("moved"),
+    )
+
+
+POINT_CORRECTIONS_SQL = """
+WITH g AS (
+  SELECT point_id, count(*) AS n_rows, count(DISTINCT points) AS n_distinct,
+         arg_min((x, y), (ingested_at, x IS NOT NULL, x, y IS NOT NULL, y, note IS NOT NULL, note)) AS f,
+         arg_min((x, y), (-epoch_us(ingested_at), x IS NOT NULL, x, y IS NOT NULL, y, note IS NOT NULL, note)) AS l
+  FROM points GROUP BY point_id)
+SELECT point_id, n_rows, n_distinct, f[1] AS first_x, f[2] AS first_y, l[1] AS last_x, l[2] AS last_y,
+       sqrt(CAST((l[1] - f[1]) * (l[1] - f[1]) + (l[2] - f[2]) * (l[2] - f[2]) AS DOUBLE)) AS moved
+FROM g WHERE n_distinct >= 2"""
+
+
+# ------------------------------------------------- incremental labels --
+
+# Observations before this day are clustered; later ones are assigned.
+SPLIT_DAY = "2024-04-01"
+
+
+def assign_new_points(spark: SparkSession, tables_dir: str, split_day: str = SPLIT_DAY) -> DataFrame:
+    """Cluster the points observed before ``split_day``, then give every
+    later point the cluster of its nearest earlier core closer than eps
+    (ties to the smallest cluster_id), without clustering again.
+
+    The lookup is the same cell equi-join as the neighbour search: new
+    coordinates probe the 25 nearby cells of the old cores' grid.
+    """
+    from denscan.functions.geometry import NEAR_OFFSETS
+    from denscan.operators.dbscan import cluster_coordinates
+    from denscan.operators.neighbors import cell_pairs
+
+    pts = clustering_input(spark, tables_dir)
+    cut = F.to_timestamp_ntz(F.lit(split_day))
+    old = pts.where(F.col("observed_at") < cut)
+    new = pts.where(F.col("observed_at") >= cut)
+    cores, _ = cluster_coordinates(old, KEYS, "point_id")
+    new_coords = coordinate_table(new, KEYS, "point_id").select("dataset", "x", "y", "eps", "cx", "cy")
+    pairs = cell_pairs(new_coords, cores, KEYS, NEAR_OFFSETS, [], ["cluster_id"])
+    d2 = (F.col("b_x") - F.col("x")) * (F.col("b_x") - F.col("x")) + (F.col("b_y") - F.col("y")) * (F.col("b_y") - F.col("y"))
+    best = pairs.groupBy("dataset", "x", "y").agg(F.min(F.struct(d2.alias("d2"), F.col("b_cluster_id").alias("c"))).alias("m"))
+    out = new.join(best, ["dataset", "x", "y"], "left")
+    return out.select(
+        "point_id", F.coalesce(F.col("m.c"), F.lit(-1)).cast("bigint").alias("cluster_id"),
+        F.sqrt(F.col("m.d2").cast("double")).alias("dist"),
+    )
+
+
+ASSIGN_NEW_POINTS_SQL = with_ctes(CLEAN_POINTS_CTE, dbscan_ctes("""
+  SELECT point_id AS pk, dataset AS g, point_id AS id, x, y, eps, min_pts
+  FROM clean JOIN first_params USING (dataset) WHERE observed_at < TIMESTAMP '2024-04-01'""")) + """
+, newp AS (SELECT c.point_id, c.dataset, c.x, c.y, f.eps FROM clean c JOIN first_params f USING (dataset)
+           WHERE c.observed_at >= TIMESTAMP '2024-04-01'),
+oldc AS (SELECT p.g AS dataset, p.x, p.y, l.cluster_id FROM pts p JOIN labels l USING (pk) WHERE l.is_core),
+best AS (
+  SELECT n.point_id, min(((o.x - n.x) * (o.x - n.x) + (o.y - n.y) * (o.y - n.y), o.cluster_id)) AS m
+  FROM newp n JOIN oldc o ON o.dataset = n.dataset AND o.x > n.x - n.eps AND o.x < n.x + n.eps
+   AND (o.x - n.x) * (o.x - n.x) + (o.y - n.y) * (o.y - n.y) < n.eps * n.eps
+  GROUP BY n.point_id)
+SELECT n.point_id, coalesce(b.m[2], -1) AS cluster_id, sqrt(CAST(b.m[1] AS DOUBLE)) AS dist
+FROM newp n LEFT JOIN best b USING (point_id)"""
