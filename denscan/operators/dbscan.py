@@ -75,10 +75,7 @@ def cluster_coordinates(
     cores = flags.where(F.col("is_core"))
     core_cells = cores.groupBy(*keys, "cx", "cy").agg(F.min("min_id").alias("vid"))
     cores_v = join_on(cores, core_cells, keys + ["cx", "cy"])
-    links = cell_pairs(cores_v, cores_v, keys, HALF_OFFSETS, ["vid"], ["vid"])
-    edges = links.where(F.col("vid") != F.col("b_vid")).select(
-        *keys, F.col("vid").alias("src"), F.col("b_vid").alias("dst")
-    )
+    edges = cell_links(cores_v, keys)
     comp = connected_components(
         edges, keys, vertices=core_cells.select(*keys, F.col("vid").alias("vertex"))
     )
@@ -103,6 +100,41 @@ def cluster_coordinates(
     return labeled_cores, others.select(*other_cols)
 
 
+def _edge_rows(cells: DataFrame, keys: list[str], axis: str, toward_plus: bool, extra: list[str]) -> DataFrame:
+    """Per cell and per value of the other axis, the one coordinate nearest
+    the neighbouring cell in direction ``axis`` (+ or -).
+
+    Two cells offset along ``axis`` hold a pair closer than eps exactly when
+    these reduced rows do: for a fixed value of the other axis, the
+    coordinate nearest the other cell is closest to every point there.  A
+    cell keeps at most one row per grid line, however dense it is.
+    """
+    other = "y" if axis == "x" else "x"
+    pick = F.max(axis) if toward_plus else F.min(axis)
+    return cells.groupBy(*keys, "cx", "cy", other).agg(
+        pick.alias(axis), F.max("eps").alias("eps"), *[F.max(c).alias(c) for c in extra]
+    )
+
+
+def cell_links(cores_v: DataFrame, keys: list[str]) -> DataFrame:
+    """Edges (src, dst) between core cells (vertex ``vid``) holding a core
+    pair closer than eps, one per linked cell pair and direction found.
+
+    Cells to the right (dx > 0) compare each row's rightmost core with the
+    other cell's leftmost; cells straight above (dx = 0) compare columns'
+    top and bottom cores.
+    """
+    right = [o for o in HALF_OFFSETS if o[0] > 0]
+    up = [o for o in HALF_OFFSETS if o[0] == 0]
+    parts = []
+    for axis, offsets in (("x", right), ("y", up)):
+        a = _edge_rows(cores_v, keys, axis, True, ["vid"])
+        b = _edge_rows(cores_v, keys, axis, False, ["vid"])
+        parts.append(cell_pairs(a, b, keys, offsets, ["vid"], ["vid"]).select(
+            *keys, F.col("vid").alias("src"), F.col("b_vid").alias("dst")))
+    return parts[0].unionByName(parts[1]).distinct()
+
+
 def border_links(others: DataFrame, cores: DataFrame, keys: list[str]) -> DataFrame:
     """Every (non-core coordinate, cluster of a core neighbour) pair, distinct.
 
@@ -112,9 +144,19 @@ def border_links(others: DataFrame, cores: DataFrame, keys: list[str]) -> DataFr
     same = others.where(F.col("cell_cluster").isNotNull()).select(
         *keys, "x", "y", F.col("cell_cluster").alias("cluster_id")
     )
-    near = cell_pairs(others, cores, keys, OTHER_OFFSETS, [], ["cluster_id"]).select(
-        *keys, "x", "y", F.col("b_cluster_id").alias("cluster_id")
-    )
+    # All cores of one cell share a cluster, so a border coordinate needs
+    # only each core cell's row or column nearest to it.
+    near = None
+    for axis, sign in (("x", 1), ("x", -1), ("y", 1), ("y", -1)):
+        if axis == "x":
+            offsets = [o for o in OTHER_OFFSETS if o[0] * sign > 0]
+        else:
+            offsets = [o for o in OTHER_OFFSETS if o[0] == 0 and o[1] * sign > 0]
+        rows = _edge_rows(cores, keys, axis, sign < 0, ["cluster_id"])
+        part = cell_pairs(others, rows, keys, offsets, [], ["cluster_id"]).select(
+            *keys, "x", "y", F.col("b_cluster_id").alias("cluster_id")
+        )
+        near = part if near is None else near.unionByName(part)
     return same.unionByName(near).distinct()
 
 
