@@ -21,7 +21,8 @@ share neighbourhood, core flag and cluster):
 2. every small cell holding a core becomes one vertex (its cores are
    mutual neighbours); two cells are linked when some core pair across
    them is within eps;
-3. components over the cell graph give cluster ids;
+3. components over the cell graph; a component's cluster id is its
+   smallest core id;
 4. non-core coordinates (only in cells with fewer than min_pts points)
    look up the clusters of their own cell and of core neighbours in nearby
    cells;
@@ -73,16 +74,22 @@ def cluster_coordinates(
     flags = materialize(core_flags(coords, keys, exact_counts), "core_flags")
 
     cores = flags.where(F.col("is_core"))
-    core_cells = cores.groupBy(*keys, "cx", "cy").agg(F.min("min_id").alias("vid"))
-    cores_v = join_on(cores, core_cells, keys + ["cx", "cy"])
+    # Every core cell is one graph vertex.  Its id is made unique here and
+    # written out, rather than taken from the points: ids need not be unique
+    # across coordinates (an event seen at two places), and the cluster id
+    # is derived afterwards as the smallest core id of the component.
+    core_cells = cores.groupBy(*keys, "cx", "cy").agg(F.min("min_id").alias("cell_min"))
+    core_cells = materialize(core_cells.withColumn("vid", F.monotonically_increasing_id()), "core_cells")
+    cores_v = join_on(cores, core_cells.select(*keys, "cx", "cy", "vid"), keys + ["cx", "cy"])
     edges = cell_links(cores_v, keys)
     comp = connected_components(
         edges, keys, vertices=core_cells.select(*keys, F.col("vid").alias("vertex"))
     )
-    cell_cluster = join_on(
-        core_cells, comp.select(*keys, F.col("vertex").alias("vid"), F.col("component").alias("cluster_id")),
-        keys + ["vid"],
-    ).select(*keys, "cx", "cy", "cluster_id")
+    cells = join_on(
+        core_cells, comp.select(*keys, F.col("vertex").alias("vid"), "component"), keys + ["vid"]
+    )
+    names = cells.groupBy(*keys, "component").agg(F.min("cell_min").alias("cluster_id"))
+    cell_cluster = join_on(cells, names, keys + ["component"]).select(*keys, "cx", "cy", "cluster_id")
     cell_cluster = materialize(cell_cluster, "cell_clusters")
 
     core_cols = [*keys, "x", "y", "w", "min_id", "eps", "min_pts", "cx", "cy", "cluster_id"]

@@ -36,7 +36,7 @@ def dbscan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _EV_PTS = f"""
-  SELECT row_number() OVER () AS pk, 1 AS g, event_id AS id, x, y,
+  SELECT row_number() OVER (ORDER BY event_id, x, y) AS pk, 1 AS g, event_id AS id, x, y,
          {EVENT_EPS} AS eps, {EVENT_MIN_PTS} AS min_pts
   FROM (SELECT DISTINCT event_id, x, y FROM ev)"""
 
@@ -52,7 +52,7 @@ def dbscan_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _EV_TYPE_PTS = f"""
-  SELECT row_number() OVER () AS pk, event_type AS g, event_id AS id, x, y,
+  SELECT row_number() OVER (ORDER BY event_type, event_id, x, y) AS pk, event_type AS g, event_id AS id, x, y,
          {EVENT_EPS} AS eps, {EVENT_MIN_PTS} AS min_pts
   FROM (SELECT DISTINCT event_type, event_id, x, y FROM ev)"""
 

@@ -132,3 +132,38 @@ def test_groups_are_independent(spark):
     assert sorted((r[0] or "", r[1], r[2]) for r in out) == [
         ("", 10, 10), ("", 11, 10), ("", 12, 10), ("a", 0, 0), ("a", 1, 0), ("a", 2, 0)
     ]
+
+
+def test_ids_repeated_at_several_coordinates(spark):
+    # The same id at two places (as with events delivered twice) must not
+    # join the clusters around those places.
+    rnd = random.Random(21)
+    coords, ids = [], []
+    for k, (cx, cy) in enumerate([(0, 0), (60, 0), (0, 60), (60, 60), (30, 30)]):
+        for j in range(12):
+            coords.append((cx + rnd.randint(-4, 4), cy + rnd.randint(-4, 4)))
+            ids.append((len(ids) % 9) + (0 if j < 6 else 100 * k))
+    rows = [(ids[i], "d", x, y) for i, (x, y) in enumerate(coords)]
+    df = spark.createDataFrame(rows, "point_id bigint, dataset string, x bigint, y bigint").distinct()
+    df = df.withColumn("eps", F.lit(4.0)).withColumn("min_pts", F.lit(3))
+    got = sorted(tuple(r) for r in dbscan(df, ["dataset"]).select("point_id", "x", "y", "cluster_id", "is_core").collect())
+    pts = sorted({(ids[i], x, y) for i, (x, y) in enumerate(coords)})
+    by_index = brute_force([(x, y) for _, x, y in pts], 4, 3)
+    # Name each brute-force cluster by its smallest core id.
+    names = {}
+    for i, c, core in by_index:
+        if core:
+            names[c] = min(names.get(c, pts[i][0]), pts[i][0])
+    want = []
+    for i, c, core in by_index:
+        if core:
+            want.append((*pts[i], names[c], True))
+    for i, c, core in by_index:
+        if not core:
+            adj = {names[c2] for j, c2, core2 in by_index if core2 and j in _neighbours(pts, i, 4)}
+            want.append((*pts[i], min(adj) if adj else -1, False))
+    assert got == sorted(want)
+
+
+def _neighbours(pts, i, eps):
+    return {j for j, p in enumerate(pts) if (p[1] - pts[i][1]) ** 2 + (p[2] - pts[i][2]) ** 2 < eps * eps}
