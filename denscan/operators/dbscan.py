@@ -38,7 +38,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from denscan.functions.geometry import HALF_OFFSETS, OTHER_OFFSETS
+from denscan.functions.geometry import HALF_OFFSETS, OTHER_OFFSETS, offsets_column, within_eps
 from denscan.functions.keys import join_on
 from denscan.operators.components import connected_components
 from denscan.operators.neighbors import cell_pairs, coordinate_table, core_flags
@@ -123,23 +123,89 @@ def _edge_rows(cells: DataFrame, keys: list[str], axis: str, toward_plus: bool,
     )
 
 
+# Band height of the first, cheap link test, as a fraction of eps.
+LINK_BANDS = 4
+
+
+def _band_reps(cells: DataFrame, keys: list[str], axis: str, toward_plus: bool) -> DataFrame:
+    """Per cell and per band of the other axis (height eps / LINK_BANDS),
+    one real core: the one nearest the neighbouring cell along ``axis``."""
+    other = "y" if axis == "x" else "x"
+    band = F.floor(F.col(other) / (F.col("eps") / F.lit(LINK_BANDS))).cast("bigint")
+    pick = F.max if toward_plus else F.min
+    rep = cells.withColumn("band", band).groupBy(*keys, "cx", "cy", "band").agg(
+        pick(F.struct(F.col(axis).alias("a"), F.col(other).alias("o"))).alias("r"),
+        F.max("eps").alias("eps"), F.max("vid").alias("vid"),
+    )
+    return rep.select(*keys, "cx", "cy", F.col("r.a").alias(axis), F.col("r.o").alias(other), "eps", "vid")
+
+
 def cell_links(cores_v: DataFrame, keys: list[str]) -> DataFrame:
     """Edges (src, dst) between core cells (vertex ``vid``) holding a core
-    pair closer than eps, one per linked cell pair and direction found.
-
-    Cells to the right (dx > 0) compare each row's rightmost core with the
-    other cell's leftmost; cells straight above (dx = 0) compare columns'
-    top and bottom cores.
+    pair closer than eps.  Exact, in two passes:
+
+    1. per cell and band, one representative core (the one nearest the
+       neighbouring cell) is paired with the other cell's representatives:
+       at most LINK_BANDS^2 pairs per cell pair, and every pair found is a
+       real link;
+    2. cell pairs whose core bounding boxes are closer than eps but that
+       pass 1 did not link are tested with one core per grid line of each
+       cell (the one nearest the other cell, which decides "any pair closer
+       than eps" exactly).
+
+    Cells to the right (dx > 0) are compared along x, cells straight above
+    (dx = 0) along y.
     """
+    cores_v = materialize(cores_v.select(*keys, "x", "y", "eps", "cx", "cy", "vid"), "core_vertices")
     right = [o for o in HALF_OFFSETS if o[0] > 0]
     up = [o for o in HALF_OFFSETS if o[0] == 0]
-    parts = []
+    found = None
+    for axis, offsets in (("x", right), ("y", up)):
+        a = _band_reps(cores_v, keys, axis, True)
+        b = _band_reps(cores_v, keys, axis, False)
+        part = cell_pairs(a, b, keys, offsets, ["vid"], ["vid"]).select(
+            *keys, F.col("vid").alias("src"), F.col("b_vid").alias("dst"))
+        found = part if found is None else found.unionByName(part)
+    found = materialize(found.distinct(), "cell_links_first")
+
+    boxes = cores_v.groupBy(*keys, "cx", "cy").agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
+        F.max("eps").alias("eps"), F.max("vid").alias("vid"),
+    )
+    rest = None
     for axis, offsets in (("x", right), ("y", up)):
+        near = _near_box_pairs(boxes, keys, offsets)
+        near = join_on(near, found, keys + ["src", "dst"], "left_anti")
         a = _edge_rows(cores_v, keys, axis, True, ["vid"])
-        b = _edge_rows(cores_v, keys, axis, False, ["vid"])
-        parts.append(cell_pairs(a, b, keys, offsets, ["vid"], ["vid"]).select(
-            *keys, F.col("vid").alias("src"), F.col("b_vid").alias("dst")))
-    return parts[0].unionByName(parts[1]).distinct()
+        a = a.withColumn("o", F.explode(offsets_column(offsets))).select(
+            *keys, "x", "y", "eps", F.col("vid").alias("src"),
+            (F.col("cx") + F.col("o.ox")).alias("ncx"), (F.col("cy") + F.col("o.oy")).alias("ncy"),
+        )
+        a = join_on(a, near.select(*keys, "src", "ncx", "ncy"), keys + ["src", "ncx", "ncy"], "left_semi")
+        b = _edge_rows(cores_v, keys, axis, False, ["vid"]).select(
+            *keys, F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("b_x"),
+            F.col("y").alias("b_y"), F.col("vid").alias("dst"),
+        )
+        pairs = join_on(a, b, keys + ["ncx", "ncy"]).where(within_eps("x", "y", "b_x", "b_y", "eps"))
+        pairs = pairs.select(*keys, "src", "dst")
+        rest = pairs if rest is None else rest.unionByName(pairs)
+    return found.unionByName(rest).distinct()
+
+
+def _near_box_pairs(boxes: DataFrame, keys: list[str], offsets) -> DataFrame:
+    """Cell pairs at ``offsets`` whose bounding boxes are closer than eps:
+    keys, src, dst (vertex ids), ncx, ncy (the dst cell)."""
+    a = boxes.withColumn("o", F.explode(offsets_column(offsets))).select(
+        *keys, (F.col("cx") + F.col("o.ox")).alias("ncx"), (F.col("cy") + F.col("o.oy")).alias("ncy"),
+        "x0", "x1", "y0", "y1", "eps", F.col("vid").alias("src"),
+    )
+    b = boxes.select(*keys, F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x0").alias("bx0"),
+                     F.col("x1").alias("bx1"), F.col("y0").alias("by0"), F.col("y1").alias("by1"),
+                     F.col("vid").alias("dst"))
+    j = join_on(a, b, keys + ["ncx", "ncy"])
+    gx = F.greatest(F.lit(0), F.col("bx0") - F.col("x1"), F.col("x0") - F.col("bx1"))
+    gy = F.greatest(F.lit(0), F.col("by0") - F.col("y1"), F.col("y0") - F.col("by1"))
+    return j.where(gx * gx + gy * gy < F.col("eps") * F.col("eps")).select(*keys, "src", "dst", "ncx", "ncy")
 
 
 def border_links(others: DataFrame, cores: DataFrame, keys: list[str]) -> DataFrame:
