@@ -91,3 +91,15 @@ def test_eps_suggestion_quantiles_near_exact_ranks(spark, data_dir):
             target = q * n
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_halo_core_loss_counts(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    exact = {r.dataset: r["count"] for r in pq.core_points(spark, tables).groupBy("dataset").count().collect()}
+    rows = jq.halo_core_loss(spark, tables).collect()
+    assert rows
+    for r in rows:
+        # Counting inside a narrow halo only ever misses neighbours, so it
+        # can lose cores but never invent them.
+        assert r.n_core == exact.get(r.dataset, 0)
+        assert r.n_core_narrow + r.n_missed == r.n_core
