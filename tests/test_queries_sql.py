@@ -103,3 +103,25 @@ def test_halo_core_loss_counts(spark, data_dir):
         # can lose cores but never invent them.
         assert r.n_core == exact.get(r.dataset, 0)
         assert r.n_core_narrow + r.n_missed == r.n_core
+
+
+ODD_CASES = [
+    (pq.clean_points, pq.CLEAN_POINTS_SQL),
+    (pq.point_corrections, pq.POINT_CORRECTIONS_SQL),
+    (jq.points_upsert, jq.POINTS_UPSERT_SQL),
+    (pq.dbscan_points, pq.DBSCAN_POINTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_query_equals_sql_on_odd_rows(spark, data_dir, query, sql):
+    # The odd tables hold nulls, repeated rows and repeated keys.
+    odd = os.path.join(data_dir, "odd")
+    assert_same(query(spark, odd), odd, sql)
+
+
+def test_events_with_repeated_ids_equal_sql(spark, data_dir):
+    from denscan.plans import event_queries as ev
+
+    odd = os.path.join(data_dir, "odd")
+    assert_same(ev.dbscan_events(spark, odd), odd, ev.DBSCAN_EVENTS_SQL)
