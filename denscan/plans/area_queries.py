@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from denscan.operators.areas import assign_grid, extents, grid_areas, grid_shape, range_join_areas
+from denscan.operators.boxes import box_bounds as box_rectangles
+from denscan.operators.boxes import eps_boxes
 from denscan.plans.common import clean_points_of, clustering_input
 from denscan.plans.sql_blocks import CLEAN_POINTS_CTE, with_ctes
 from denscan.sources.points import read_table
@@ -148,8 +150,6 @@ GROUP BY a.area_id, a.layout"""
 
 
 def _boxed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from denscan.operators.boxes import eps_boxes
-
     pts = clustering_input(spark, tables_dir).select("point_id", "dataset", "x", "y", "eps")
     return eps_boxes(pts, ["dataset"])
 
@@ -163,9 +163,7 @@ def eps_boxes_greedy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def box_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounding rectangle of every greedy box widened by eps, with its
     point count: data-driven areas for the partitioned job."""
-    from denscan.operators.boxes import box_bounds as bounds
-
-    return bounds(_boxed_points(spark, tables_dir), ["dataset"]).select(
+    return box_rectangles(_boxed_points(spark, tables_dir), ["dataset"]).select(
         "dataset", "strip_no", "box_no", F.col("x_start").cast("double"), F.col("x_end").cast("double"),
         F.col("y_start").cast("double"), F.col("y_end").cast("double"), "n_points",
     )

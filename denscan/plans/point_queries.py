@@ -8,13 +8,14 @@ its clean points (latest delivery per point_id, both coordinates present).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from denscan.functions.geometry import cell_index, small_cell_side
+from denscan.functions.geometry import NEAR_OFFSETS, cell_index, small_cell_side
 from denscan.operators import summary
-from denscan.operators.dbscan import dbscan
-from denscan.operators.neighbors import coordinate_table, neighbor_counts, point_pairs
+from denscan.operators.dbscan import cluster_coordinates, dbscan
+from denscan.operators.neighbors import cell_pairs, coordinate_table, neighbor_counts, point_pairs
+from denscan.operators.sampling import first_n_by_key
 from denscan.plans.common import clean_points_of, clustering_input
 from denscan.plans.sql_blocks import CLEAN_POINTS_CTE, CLEAN_PTS, dbscan_ctes, with_ctes
 from denscan.sources.points import missing_coordinates, read_table
@@ -69,8 +70,6 @@ def take_prefix(spark: SparkSession, tables_dir: str, n: int = 800) -> DataFrame
     (bounded state per task), then every point at or below it is kept.
     """
     pts = clean_points_of(spark, tables_dir).select("point_id", "dataset", "x", "y")
-    from denscan.operators.sampling import first_n_by_key
-
     return first_n_by_key(pts, ["dataset"], "point_id", n)
 
 
@@ -136,8 +135,6 @@ def top_dense_cells(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
     totals = pts.groupBy("dataset").agg(F.count(F.lit(1)).alias("total"))
     top = cells.orderBy(F.desc("n_points"), "dataset", "cell_x", "cell_y").limit(n)
     top = top.join(totals, "dataset")
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("n_points"), "dataset", "cell_x", "cell_y")
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "dataset", "cell_x", "cell_y", "n_points",
@@ -486,10 +483,6 @@ def assign_new_points(spark: SparkSession, tables_dir: str, split_day: str = SPL
     The lookup is the same cell equi-join as the neighbour search: new
     coordinates probe the 25 nearby cells of the old cores' grid.
     """
-    from denscan.functions.geometry import NEAR_OFFSETS
-    from denscan.operators.dbscan import cluster_coordinates
-    from denscan.operators.neighbors import cell_pairs
-
     pts = clustering_input(spark, tables_dir)
     cut = F.to_timestamp_ntz(F.lit(split_day))
     old = pts.where(F.col("observed_at") < cut)
