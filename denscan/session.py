@@ -86,13 +86,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def materialize(df, name: str):
     """Write ``df`` as a parquet table in the shared checkpoint folder and
     read it back.
