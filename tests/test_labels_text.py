@@ -43,3 +43,20 @@ def test_parse_lines_drops_bad_lines(spark):
     lines = spark.createDataFrame(rows + rows[:2], "file_name string, line_no bigint, value string")
     got = sorted((r.line_no, r.x, r.y) for r in parse_lines(lines).collect())
     assert got == [(1, 12, 34), (5, 1, 2), (6, 1, 2), (10, 5, -6)]
+
+
+def test_read_points_from_text_files(spark):
+    import os
+    import tempfile
+
+    from denscan.plans.text_queries import read_points
+
+    # Made-up point files: one clean, one with a header, blanks and junk.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("  1   2 \n3 4\n")
+    with open(os.path.join(folder, "b.txt"), "w") as f:
+        f.write("x y\n\n 5 6\n7\n8\t9 10\n")
+    got = sorted((os.path.basename(r.file_name), r.point_id, r.line_no, r.x, r.y)
+                 for r in read_points(spark, folder).collect())
+    assert got == [("a.txt", 0, 1, 1, 2), ("a.txt", 1, 2, 3, 4), ("b.txt", 0, 3, 5, 6), ("b.txt", 1, 5, 8, 9)]
