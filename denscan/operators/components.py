@@ -23,6 +23,8 @@ round, and a stopped job resumes from its last finished round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,6 @@ from denscan.functions.keys import join_on
 from denscan.session import new_work_dir, path_exists, read_marker, write_marker
 
 
-class NotConverged(RuntimeError):
-    """The component loop hit its round limit before labels settled."""
-
-
 def undirected_edges(edges: DataFrame, keys: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge without self-loops or repeats: keys, u, v."""
     e = edges.select(*keys, F.col(src).alias("u"), F.col(dst).alias("v")).where(
@@ -87,7 +85,6 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     vertices: DataFrame | None = None,
-    max_rounds: int = 100,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
@@ -110,12 +107,12 @@ def connected_components(
     if labels is None:
         labels = _initial_labels(e, keys, vertices)
         labels = _save(spark, labels, state_dir, 0)
-    for rnd in range(start + 1, max_rounds + 1):
+    for rnd in count(start + 1):  # labels only decrease, so this ends
         nxt = _save(spark, _round(e, labels, keys), state_dir, rnd)
         labels = nxt.drop("changed")
         if not _any_changed(spark, state_dir, rnd):
-            return labels.withColumnRenamed("label", "component")
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")
+            break
+    return labels.withColumnRenamed("label", "component")
 
 
 def _materialize_edges(spark: SparkSession, e: DataFrame, state_dir: str) -> DataFrame:
