@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from denscan.llm import embedding_duplicates, packing, sharding, simhash, token_counts, vector_search
+from denscan.llm import embedding_duplicates, mixing, packing, personal_data, sharding, simhash, token_counts, toxicity, vector_search
 from denscan.sources.points import read_table
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
+TOXIC_SCORE = 0.7
+#: Key of the surrogates; whoever publishes the result uses a secret one.
+SURROGATE_KEY = "change me"
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
@@ -62,3 +65,36 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     embeddings = read_table(spark, tables_dir, "embeddings")
     vectors = vector_search.quantized(embeddings, 256, "vec_id", "embedding")
     return vector_search.highest_products(vectors, vectors.where(F.col("id") % 50 == 0), 5)
+
+
+def held_out() -> Column:
+    """True for the documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, with labels learned from two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, tables_dir, docs))
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def mask_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    return personal_data.replace_personal_data(read_table(spark, tables_dir, "documents"), SURROGATE_KEY)
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words the mix takes from every document, with its source's size and target."""
+    mix, documents = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    taken = mix.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    )
