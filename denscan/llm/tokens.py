@@ -12,12 +12,13 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words kept per worker; a full cache starts anew, so its memory is bounded.
-CACHE_WORDS = 600_000
+#: Words kept per worker; a full cache starts anew before the next texts.
+CACHE_WORDS = 1_000_000
 
 #: A word of precomposed Latin letters and at most one full stop or comma.
 #: Its parts need no normalising beyond lower case.
@@ -50,34 +51,45 @@ class WordCache(dict):
         self.whole = Tokenizer.from_file(path)
         self.letters = Tokenizer.from_file(path)
         self.letters.normalizer = None
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), byte_level])
+        self.last = {i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")}
         self.form = form
         self.marks = dict(zip(("", ".", ","), self._encode(self.whole, ["", ".", ","])))
 
     def _encode(self, tokenizer: Tokenizer, words: list[str]) -> list:
         return [self.form(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def learn(self, words: list[str]) -> None:
-        new = {word for word in words if word not in self}
-        if len(self) + len(new) > CACHE_WORDS:
+    def _encode_letters(self, words: list[str]) -> list:
+        """Like ``_encode``, but as one text, cut after the tokens that end a word."""
+        ids = self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = [i for i, token in enumerate(ids, 1) if token in self.last]
+        if len(ends) != len(words) or ends[-1:] != [len(ids)][: len(ends)]:
+            return self._encode(self.letters, words)
+        return [self.form(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Add the words of all ``texts``; they stay until the next call."""
+        if len(self) > CACHE_WORDS:
             self.clear()
-            new = set(words)
-        plain, other = [], []
-        for word in new:
-            parts = _PLAIN.fullmatch(word)
-            if parts:
-                plain.append((word, parts[1].lower(), parts[2]))
-            else:
-                other.append(word)
-        forms = self._encode(self.letters, [letters for _, letters, _ in plain])
-        self.update((word, form + self.marks[mark]) for (word, _, mark), form in zip(plain, forms))
+        plain, other = {}, []
+        for word in set(chain.from_iterable(texts)):
+            if word not in self:
+                parts = _PLAIN.fullmatch(word)
+                if parts:
+                    plain.setdefault(parts[1].lower(), []).append((word, parts[2]))
+                else:
+                    other.append(word)
+        for form, words in zip(self._encode_letters(list(plain)), plain.values()):
+            for word, mark in words:
+                self[word] = form + self.marks[mark]
         self.update(zip(other, self._encode(self.whole, other)))
 
 
 @lru_cache(maxsize=2)
 def id_cache(path: str) -> WordCache:
     """word -> its ids as little-endian unsigned 32-bit numbers."""
-    return WordCache(path, lambda ids: np.array(ids, "<u4").tobytes())
+    return WordCache(path, lambda ids: pack(f"<{len(ids)}I", *ids))
 
 
 @lru_cache(maxsize=2)
@@ -86,11 +98,9 @@ def count_cache(path: str) -> WordCache:
     return WordCache(path, len)
 
 
-def learned(texts: list[str | None], cache: WordCache, together: int = 64) -> Iterator[list[str]]:
-    """The words of each text, all of them in the cache."""
+def learned(texts: list[str | None], cache: WordCache, together: int = 256) -> Iterator[list[str]]:
+    """The words of each text, all of them in the cache until the next one is asked for."""
     for i in range(0, len(texts), together):
         words = [words_of(text or "") for text in texts[i : i + together]]
-        cache.learn([word for text in words for word in text])
-        for text in words:
-            cache.learn(text)  # nothing new, unless the cache was full and started anew
-            yield text
+        cache.learn(words)
+        yield from words
