@@ -23,20 +23,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def latest_versions(points: DataFrame, with_versions: bool = False) -> DataFrame:
-    """One row per point_id: its latest delivery (all columns kept as given).
+    """One row per point_id: its latest delivery.
+
+    The free text ``note`` is read, compared and returned only with
+    ``with_versions``; without it the scan leaves that column out.
 
     With ``with_versions`` a ``versions`` column counts every delivered row
     of the point, repeats included.
     """
-    order = F.struct(
-        F.col("ingested_at"), F.col("x"), F.col("y"), F.col("note"),
-        F.col("dataset"), F.col("group_key"), F.col("observed_at"),
-    )
-    aggs = [F.max(order).alias("v")]
+    order = ["ingested_at", "x", "y", *(["note"] if with_versions else []), "dataset", "group_key", "observed_at"]
+    aggs = [F.max(F.struct(*order)).alias("v")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     out = points.groupBy("point_id").agg(*aggs)
-    cols = [F.col("point_id")] + [F.col(f"v.{c}").alias(c) for c in POINT_COLUMNS[1:]]
+    cols = [F.col("point_id")] + [F.col(f"v.{c}").alias(c) for c in POINT_COLUMNS[1:] if c in order]
     if with_versions:
         cols.append(F.col("versions"))
     return out.select(*cols)

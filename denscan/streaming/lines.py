@@ -30,6 +30,9 @@ LINE_STREAM_SCHEMA = T.StructType([
 
 LINE_KEY = ["file_name", "line_no", "value"]
 
+# What has landed; declared, since a batch without good or bad lines writes no file.
+LANDED_SCHEMA = "file_name string, line_no bigint, value string, x bigint, y bigint, batch_id bigint"
+
 
 def _land(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
@@ -38,7 +41,7 @@ def _land(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     for name in ("points", "quarantine"):
         path = f"{out_dir}/{name}"
         if path_exists(spark, path):
-            seen = spark.read.parquet(path).where(F.col("batch_id") < batch_id).select(*LINE_KEY)
+            seen = spark.read.schema(LANDED_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id).select(*LINE_KEY)
             lines = lines.join(seen, LINE_KEY, "left_anti")
     parsed = parsed_columns(lines)
     parsed = parsed.persist()
@@ -75,4 +78,4 @@ def start_line_ingest(spark: SparkSession, source: str, out_dir: str, available_
 
 def landed_points(spark: SparkSession, out_dir: str) -> DataFrame:
     """The points landed so far: file_name, line_no, x, y."""
-    return spark.read.parquet(f"{out_dir}/points").select("file_name", "line_no", "x", "y")
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{out_dir}/points").select("file_name", "line_no", "x", "y")

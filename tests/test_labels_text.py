@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from denscan.operators import labels as lab
 from denscan.operators.components import connected_components
-from denscan.sources.text import parse_lines
+from denscan.sources.text import parse_lines, parsed_columns
 
 
 def test_merge_label_sets_transitive(spark):
@@ -60,3 +60,11 @@ def test_read_points_from_text_files(spark):
     got = sorted((os.path.basename(r.file_name), r.point_id, r.line_no, r.x, r.y)
                  for r in read_points(spark, folder).collect())
     assert got == [("a.txt", 0, 1, 1, 2), ("a.txt", 1, 2, 3, 4), ("b.txt", 0, 3, 5, 6), ("b.txt", 1, 5, 8, 9)]
+
+
+def test_line_separators_of_other_kinds_are_no_blanks(spark):
+    # Made-up lines that end in a line or next-line separator.
+    rows = [("f", 1, "1 2 \u2028"), ("f", 2, "\u2028"), ("f", 3, "3 4\u0085"), ("f", 4, " ")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    got = {r.line_no: (r.valid, r.blank, r.x) for r in parsed_columns(lines).collect()}
+    assert got == {1: (True, False, 1), 2: (False, False, None), 3: (False, False, None), 4: (False, True, None)}

@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from denscan.operators.dbscan import dbscan
+from denscan.plans.job_queries import upsert_points
 from denscan.streaming.clusters import current_labels, start_cluster_refresh
 from denscan.streaming.lines import landed_points, start_line_ingest
 
@@ -58,3 +59,41 @@ def test_refresh_equals_batch_clustering(spark):
     pts = pts.withColumn("eps", F.lit(4.0)).withColumn("min_pts", F.lit(3))
     want = sorted(tuple(r) for r in dbscan(pts, ["dataset"]).select("point_id", "cluster_id", "is_core").collect())
     assert got == want
+
+
+LINES = "file_name string, line_no bigint, value string"
+POINTS = ("point_id bigint, dataset string, x bigint, y bigint, group_key string, "
+          "observed_at timestamp_ntz, ingested_at timestamp_ntz, note string")
+
+
+def test_line_ingest_after_batches_of_one_kind(spark):
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for n, value in enumerate(["1 2", "no numbers", "3 4"]):  # only good, only bad, only good lines
+        spark.createDataFrame([("f", n, value)], LINES).write.mode("append").parquet(src)
+        start_line_ingest(spark, src, out).awaitTermination()
+    assert sorted(tuple(r) for r in landed_points(spark, out).collect()) == [("f", 0, 1, 2), ("f", 2, 3, 4)]
+
+
+def test_refresh_when_points_change_dataset(spark):
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    t0 = dt.datetime(2024, 1, 1)
+    params = spark.createDataFrame([(1, "a", 4.0, 2, 10.0), (2, "b", 4.0, 2, 10.0)],
+                                   "param_id bigint, dataset string, eps double, min_pts int, grid_unit double")
+    first = [(i, "a", i, 0, None, t0, t0, None) for i in range(3)]
+    moved = [(i, "b", i, 0, None, t0, t0 + dt.timedelta(days=1), None) for i in range(3)]
+    for rows in (first, moved):  # the second leaves dataset a empty
+        spark.createDataFrame(rows, POINTS).write.mode("append").parquet(src)
+        start_cluster_refresh(spark, src, params, out).awaitTermination()
+    got = sorted(tuple(r) for r in current_labels(spark, out).collect())
+    assert got == [(i, "b", 0, True) for i in range(3)]
+
+
+def test_upsert_stopped_before_its_marker_is_applied_once(spark):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = dt.datetime(2024, 1, 1)
+    batches = [spark.createDataFrame([(i, "a", i, 0, None, t0, t0, None)], POINTS) for i in range(2)]
+    upsert_points(spark, target, batches[0], "first")
+    batches[1].write.parquet(f"{target}/v=1")  # what a merge leaves that stops before its marker
+    for batch, name in ((batches[1], "second"), (batches[1], "second"), (batches[0], "first")):
+        state = upsert_points(spark, target, batch, name)
+    assert sorted((r.point_id, r.versions) for r in state.collect()) == [(0, 1), (1, 1)]
