@@ -184,10 +184,14 @@ def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFra
     taken = taken.groupBy(key).agg(F.collect_list(F.struct("_runs", "_taken")).alias("_passes"))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
     rows = docs.join(taken, key).withColumn("_pass", F.explode("_passes"))
-    part = F.transform("_pass._runs", lambda run: F.array_join(F.slice(F.col("_words"), run["first_word"] + 1, run["words"]), ""))
+
+    def cut(every: Column) -> Column:
+        return F.transform("_pass._runs", lambda run: F.array_join(F.slice(every, run["first_word"] + 1, run["words"]), ""))
+
+    part = F.flatten(F.transform(F.array(words), cut))  # finds the words once, not for each run
     whole = F.col("_pass._taken") == word_count(F.col("text"))
     text = F.when(whole, F.col("text")).otherwise(F.array_join(part, ""))
-    rows = rows.withColumn("_words", F.when(~whole, words)).withColumn("text", text)
+    rows = rows.withColumn("text", text)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)

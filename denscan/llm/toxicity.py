@@ -28,6 +28,8 @@ from pyspark.sql.types import StructType
 
 #: Labelled texts that the lexicon and the weights are learned from.
 SAMPLE = 8000
+#: Tasks that share the work on them.
+TASKS = 32
 #: Toxic texts that must share a term before it can be an insult.
 SUPPORT = 3
 #: The same as a part of all toxic texts.
@@ -123,7 +125,8 @@ class ClauseReader:
                 symbol = self.symbol_of(word)
                 if symbol:
                     state, written = GRAMMAR.get((state, symbol), (state, symbol))
-                    counts[written] += 1
+                    if written:
+                        counts[written] += 1
         return counts
 
     def features(self, texts: list[str | None]) -> np.ndarray:
@@ -148,6 +151,7 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
         .withColumn("id", F.xxhash64("text"))
         .orderBy("id")
         .limit(SAMPLE)
+        .repartition(TASKS, "id")
         .persist()
     )
     sizes = sample.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
