@@ -9,7 +9,7 @@ how many words fit a budget, without encoding anything again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from denscan.llm.tokens import count_cache, learned
+from denscan.llm.tokens import portions, word_ids
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -32,18 +32,14 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", te
     schema = schema.add("prefix_tokens", ArrayType(IntegerType())).add("n_bytes", "long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = count_cache(tokenizer)
-        for batch in batches:
-            counts = [
-                np.fromiter(accumulate(map(cache.__getitem__, words)), np.int32, len(words))
-                for words in learned(batch.column(1).to_pylist(), cache)
-            ]
-            ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
-            values = np.concatenate([np.empty(0, np.int32), *counts])
-            yield pa.record_batch(
-                [batch.column(0), pa.ListArray.from_arrays(ends, values), batch.column(2)],
-                names=[key, "prefix_tokens", "n_bytes"],
-            )
+        cache = word_ids(tokenizer)
+        for part in chain.from_iterable(portions(batch, 1) for batch in batches):
+            words, slots = cache.look_up(part.column(1))
+            ends = np.concatenate([[0], np.cumsum(words)])
+            total = np.concatenate([[0], np.cumsum(cache.sizes[slots])])
+            prefixes = total[1:] - np.repeat(total[ends[:-1]], words)
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), prefixes.astype(np.int32))
+            yield pa.record_batch([part.column(0), lists, part.column(2)], names=[key, "prefix_tokens", "n_bytes"])
 
     rows = docs.select(key, text, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
     return rows.mapInArrow(count, schema)
