@@ -263,16 +263,23 @@ def dbscan_coordinates(
 
 def dbscan(
     points: DataFrame,
-    keys: list[str],
+    keys: list[str] | tuple = (),
     id_col: str = "point_id",
     border: str = "first",
     exact_counts: bool = False,
+    eps: float | None = None,
+    min_pts: int | None = None,
 ) -> DataFrame:
     """Label every point: its columns plus cluster_id and is_core.
 
-    ``points`` needs the group ``keys``, ``id_col``, ``x``, ``y``, ``eps`` and
-    ``min_pts``.  ``border="all"`` lists a border point once per cluster
+    ``points`` needs the group ``keys``, ``id_col``, ``x`` and ``y``, and the
+    columns ``eps`` and ``min_pts`` unless given as arguments for all groups.  ``border="all"`` lists a border point once per cluster
     whose cores reach it.  ``exact_counts`` adds ``n_neighbors``.
     """
+    keys = list(keys)
+    if eps is not None:
+        points = points.withColumn("eps", F.lit(float(eps)))
+    if min_pts is not None:
+        points = points.withColumn("min_pts", F.lit(int(min_pts)))
     labels = dbscan_coordinates(points, keys, id_col, border, exact_counts)
-    return join_on(points, labels, keys + ["x", "y"])
+    return join_on(points, labels, [*keys, "x", "y"])

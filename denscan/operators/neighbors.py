@@ -108,10 +108,12 @@ def neighbor_counts(coords: DataFrame, keys: list[str]) -> DataFrame:
     eps in the other cells.  Adds ``cell_w`` and ``n_neighbors``.
     """
     pairs = cell_pairs(coords, coords, keys, HALF_OFFSETS, ["w"], ["w"])
-    contrib = pairs.select(*keys, "x", "y", F.col("b_w").alias("c")).unionByName(
-        pairs.select(*keys, F.col("b_x").alias("x"), F.col("b_y").alias("y"), F.col("w").alias("c"))
+    # Each pair counts for both of its ends, in one pass over the join.
+    ends = F.array(
+        F.struct("x", "y", F.col("b_w").alias("c")),
+        F.struct(F.col("b_x").alias("x"), F.col("b_y").alias("y"), F.col("w").alias("c")),
     )
-    cross = contrib.groupBy(*keys, "x", "y").agg(F.sum("c").alias("cross_w"))
+    cross = pairs.select(*keys, F.inline(ends)).groupBy(*keys, "x", "y").agg(F.sum("c").alias("cross_w"))
     out = join_on(coords, cell_weights(coords, keys), keys + ["cx", "cy"])
     out = join_on(out, cross, keys + ["x", "y"], "left")
     return out.withColumn(
@@ -155,10 +157,11 @@ def point_pairs(points: DataFrame, keys: list[str], id_col: str) -> DataFrame:
     """
     coords = coordinate_table(points, keys, id_col)
     cross = cell_pairs(coords, coords, keys, HALF_OFFSETS)
-    cross = cross.select(*keys, "x", "y", "b_x", "b_y").unionByName(
-        cross.select(*keys, F.col("b_x").alias("x"), F.col("b_y").alias("y"),
-                     F.col("x").alias("b_x"), F.col("y").alias("b_y"))
+    both_ways = F.array(
+        F.struct("x", "y", "b_x", "b_y"),
+        F.struct(F.col("b_x").alias("x"), F.col("b_y").alias("y"), F.col("x").alias("b_x"), F.col("y").alias("b_y")),
     )
+    cross = cross.select(*keys, F.inline(both_ways))
     same_a = coords.select(*keys, "x", "y", "cx", "cy")
     same_b = coords.select(*keys, F.col("x").alias("b_x"), F.col("y").alias("b_y"), "cx", "cy")
     same = join_on(same_a, same_b, keys + ["cx", "cy"]).drop("cx", "cy")

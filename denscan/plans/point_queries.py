@@ -15,6 +15,7 @@ from denscan.functions.geometry import NEAR_OFFSETS, cell_index, small_cell_side
 from denscan.operators import summary
 from denscan.operators.dbscan import cluster_coordinates, dbscan
 from denscan.operators.neighbors import cell_pairs, coordinate_table, neighbor_counts, point_pairs
+from denscan.operators.outlines import convex_outlines
 from denscan.operators.sampling import first_n_by_key
 from denscan.plans.common import clean_points_of, clustering_input
 from denscan.plans.sql_blocks import CLEAN_POINTS_CTE, CLEAN_PTS, dbscan_ctes, with_ctes
@@ -512,3 +513,10 @@ best AS (
   GROUP BY n.point_id)
 SELECT n.point_id, coalesce(b.m[2], -1) AS cluster_id, sqrt(CAST(b.m[1] AS DOUBLE)) AS dist
 FROM newp n LEFT JOIN best b USING (point_id)"""
+
+
+def cluster_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outline of every cluster, border points included, as a convex polygon:
+    one row per corner, counter-clockwise."""
+    members = labeled_points(spark, tables_dir, border="all").where(F.col("cluster_id") != summary.NOISE)
+    return convex_outlines(members, ["dataset", "cluster_id"])
