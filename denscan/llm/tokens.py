@@ -41,8 +41,7 @@ class WordIds:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.whole = Tokenizer.from_file(path)
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = None
+        self.letters = Tokenizer(self.whole.model)
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), byte_level])
         vocabulary = self.whole.get_vocab()
