@@ -7,7 +7,8 @@ a name keeps its title, its script and the gender of that title.
 
 Two entities must not get one surrogate, nor may a surrogate be an entity of
 the documents.  All entities are checked for this, and those that collide
-draw again until none does.
+draw again until none does.  Every further draw has more surrogates to choose
+from, so they suffice for any number of entities.
 """
 
 from __future__ import annotations
@@ -77,8 +78,13 @@ def _letter(plain: Column, seed: Column, place: Column) -> Column:
     return F.substring(F.lit(LETTERS), number + 1, F.lit(1))
 
 
-def surrogate(kind: Column, plain: Column, seed: Column) -> Column:
-    """A plain form of the same kind and length, drawn by ``seed``."""
+def surrogate(kind: Column, plain: Column, seed: Column, draw: Column) -> Column:
+    """A plain form of the same kind, drawn by ``seed``.
+
+    The first ``draw``, 0, has the same length.  Mail addresses and secrets
+    get one character more with each further draw and names one syllable;
+    a network address then takes any octets.
+    """
     kept = F.when(kind == "phone", F.length(plain) - 10).otherwise(0)  # a country's code
 
     def other(char: Column, place: Column) -> Column:
@@ -87,19 +93,23 @@ def surrogate(kind: Column, plain: Column, seed: Column) -> Column:
             .when(char.rlike("[0-9]"), _draw(seed, place, 10).cast("string"))
             .when(char.rlike("[a-z]"), _letter(plain, seed, place))
             .when(char.rlike("[A-Z]"), F.upper(_letter(plain, seed, place)))
+            .when((kind == "email") & (place == 0), _letter(plain, seed, place))  # it may have signs only
             .otherwise(char)
         )
 
     drawn = F.array_join(F.transform(F.split(plain, ""), other), "")
     ending = F.regexp_extract(plain, r"\.[^.]+$", 0)
-    result = F.when(kind == "email", F.concat(F.left(drawn, F.length(drawn) - F.length(ending)), ending))
+    more = F.right(seed, draw)
+    result = F.when(kind == "email", F.concat(more, F.left(drawn, F.length(drawn) - F.length(ending)), ending))
     octets = F.regexp_replace(F.regexp_replace(drawn, r"\b\d(\d\d)\b", "1$1"), r"\b0(?=\d)", "1")
-    result = result.when(kind == "address", octets)
+    any_octets = F.concat_ws(".", *[F.conv(F.substring(seed, 2 * i + 1, 2), 16, 10) for i in range(4)])
+    result = result.when(kind == "address", F.when(draw == 0, octets).otherwise(any_octets))
     for script, (syllables, endings) in SYLLABLES.items():
-        parts = [F.element_at(F.array(*map(F.lit, syllables)), _draw(seed, F.lit(i), 16) + 1) for i in range(3)]
+        choices = F.array(*map(F.lit, syllables))
+        parts = F.transform(F.sequence(F.lit(0), draw + 2), lambda i: choices[_draw(seed, i, 16)])
         for gender, end in endings.items():
-            result = result.when(kind == f"name {script} {gender}", F.initcap(F.concat(*parts, F.lit(end))))
-    return result.otherwise(drawn)
+            result = result.when(kind == f"name {script} {gender}", F.initcap(F.concat(F.array_join(parts, ""), F.lit(end))))
+    return result.when(kind == "secret", F.concat(drawn, more)).otherwise(drawn)
 
 
 def rendered(kind: Column, entity: Column, drawn: Column) -> Column:
@@ -127,7 +137,8 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     plain forms first; the others draw again, and so does who drew an entity.
     """
     seed = F.sha2(F.concat_ws("\n", F.lit(secret), "kind", "plain", "draw"), 256)
-    drawn = entities.withColumn("draw", F.lit(0)).withColumn("surrogate", surrogate(F.col("kind"), F.col("plain"), seed))
+    new = surrogate(F.col("kind"), F.col("plain"), seed, F.col("draw"))
+    drawn = entities.withColumn("draw", F.lit(0)).withColumn("surrogate", new)
     order = Window.partitionBy("kind", "surrogate").orderBy("draw", "plain")
     real = entities.select("kind", F.col("plain").alias("surrogate"), F.lit(True).alias("real"))
     while True:
@@ -136,7 +147,6 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         checked = materialize(checked.select("kind", "plain", "draw", "surrogate", again.alias("again")), "surrogates")
         if checked.where("again").isEmpty():
             return checked.select("kind", "plain", "surrogate")
-        new = surrogate(F.col("kind"), F.col("plain"), seed)
         drawn = checked.withColumn("draw", F.col("draw") + F.col("again").cast("int")).select(
             "kind", "plain", "draw", F.when(F.col("again"), new).otherwise(F.col("surrogate")).alias("surrogate")
         )
