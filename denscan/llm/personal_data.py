@@ -1,7 +1,7 @@
 """Replace personal data and secrets by surrogates of the same kind and format.
 
 A surrogate follows from a secret key and the entity's plain form (a phone
-number's digits, an address in lower case), so one entity has one surrogate
+number's digits, an address in lower case, each word of a name), so one entity has one surrogate
 in all documents and spellings.  Digits stay digits and letters stay letters;
 a name keeps its title, its script and the gender of that title.
 
@@ -32,15 +32,62 @@ SYLLABLES = {
     "cyrillic": ("бел вол гор дар жел кор лав мир нов пол рад сел тар чер шан яр".split(), {"female": "ина", "male": "ов"}),
 }
 
-#: What is looked for; each starts at the start of a word.  A secret is a long
-#: word with both letters and digits, as keys, tokens and hashes are.
+#: Words of a name: initials, double names and those with an apostrophe, after any of the small words before a surname.
+NAME_WORD = (
+    r"(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|du|des|dos|la|las|los|le) ++)*+(?:d['’])?"
+    r"\p{Lu}(?:\.|[\p{L}\p{M}]*+(?:(?:-\p{L}|['’](?:\p{Lu}|\p{L}{3}))[\p{L}\p{M}]*+)*+)"
+)
+TITLE = r"(?:" + "|".join(TITLES.values()) + r")\.? ++"
+
+#: A part of a key, token or hash: long, with both letters and digits.
+MIXED = r"(?=[A-Za-z_]*+\d)(?=\d*+[A-Za-z_])\w{12}"
+SECRETS = (
+    rf"(?=[\w-]{{16}})(?:(?!{MIXED})\w++-++)*+{MIXED}[\w-]*+(?:\.[\w-]{{16,}}+)*+",
+    r"[\dA-Fa-f]{8}(?:-[\dA-Fa-f]{4}){3}-[\dA-Fa-f]{12}(?!\w)",
+    r"(?:sk|pk|rk|xox[a-z]|xapp|glpat)-(?=[\w-]*[\dA-Z])[\w-]{12,}+",
+)
+CARD = r"\d{4}(?:[ -]?\d{4}){3}(?!\w)"
+NETWORK_ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
+#: Identity and social security numbers: American, Spanish, British, French and German.
+IDENTITIES = (
+    r"\d{3}[ -]\d\d[ -]\d{4}(?!\w)",
+    r"(?:\d{8}|[XYZ]-?\d{7})-?[A-Z](?!\w)",
+    r"[A-Z]{2} ?\d\d ?\d\d ?\d\d ?[A-D](?!\w)",
+    r"[12] ?\d\d ?(?:0[1-9]|1[0-2]) ?\d[\dAB] ?\d{3} ?\d{3} ?\d\d(?!\w)",
+    r"\d\d ?\d{6} ?[A-Z] ?\d{3}(?!\w)",
+)
+_DIGIT = r"(?:[ ./()-]{0,2}\d)"
+PHONES = (
+    # With a country's code: those of known length first, so that a number after them stays; else a long group ends it.
+    r"\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w)",
+    rf"(?:\+|00)(?:[17]{_DIGIT}{{10}}|3[34](?: ?\(0\))?{_DIGIT}{{9}}|44(?: ?\(0\))?{_DIGIT}{{10}})(?!\w)",
+    rf"(?:\+|00)(?=[1-9]{_DIGIT}{{7}})(?:\d{{8,15}}|\d{{1,6}}(?:[ ./()-]{{1,3}}\d{{1,4}}(?!\d)){{0,6}}+(?:[ ./()-]{{1,3}}\d{{5,12}}(?:-\d{{1,4}})?)?)(?!\w)",
+    # American, with and without separators.
+    r"(?:\d{1,3}[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)",
+    r"1?[2-9]\d\d[2-9]\d{6}(?![.,]?\w)",
+    # French, then British and German.
+    r"0[1-9](?:[ .-]?\d\d){4}(?!\w)",
+    r"(?=\(?0[1-9](?:[ ()/-]{0,3}\d){7})(?:\(0\d{2,4}\)|0\d{2,4})"
+    r"(?:[ /-]{0,3}\d{5,9}(?:-\d{1,4})?|[ /-]{0,3}\d{3,4}[ -]\d{3,4}|[ /-]{1,3}\d{2,3}(?:[ -]\d\d){2,4})(?!\w)",
+    # Spanish, but no round millions, then Russian.
+    r"[6-9]\d\d(?![ -]?\d{3}[ -]?000)(?:(?:[ -]?\d{3}){2}|(?:[ -]\d\d){3})(?![.,]?\w)",
+    r"[89]\d[ -]\d{3}[ -]\d\d[ -]\d\d(?!\w)",
+    r"8[ -]?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]?\d\d[ -]?\d\d(?!\w)",
+)
+#: What a surrogate keeps of a phone number: the country's code or the zero before an area's.
+PHONE_PREFIX = (
+    r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|00\d\d|0|[1-9]\d{0,2}(?=\d{10}$))"
+)
+
+#: What is looked for; each starts at the start of a word.
 PATTERNS = (
     r"[\w.%+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}",
-    r"(?=[A-Za-z_]{0,99}\d)(?=\d{0,99}[A-Za-z_])\w{16,}+",
-    r"\d{4}(?:[ -]?\d{4}){3}(?!\w)",
-    r"(?:\+\d{1,3}[ .-]?|\d{1,3}[ .-])?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\w)",
-    r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
-    r"(?:" + "|".join(TITLES.values()) + r")\.? \p{Lu}\p{Ll}+",
+    *SECRETS,
+    CARD,
+    *IDENTITIES,
+    NETWORK_ADDRESS,
+    *PHONES,
+    rf"{TITLE}{NAME_WORD}(?: *+{NAME_WORD})*+",
 )
 ENTITY = r"(?<![\w.%+-])(?:" + "|".join(PATTERNS) + ")"
 
@@ -49,21 +96,26 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 def kind_of(entity: Column) -> Column:
     """The kind of a found entity; that of a name has its script and gender."""
-    kind = F.when(entity.contains("@"), "email").when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "address")
-    kind = kind.when(entity.rlike(r"^\d{4}([ -]?\d{4}){3}$"), "card").when(entity.rlike(r"^[+\d() .-]+$"), "phone")
+    kind = F.when(entity.contains("@"), "email").when(entity.rlike(f"^{NETWORK_ADDRESS}$"), "address")
+    kind = kind.when(entity.rlike(f"^{CARD}$"), "card").when(entity.rlike(f"^(?:{'|'.join(IDENTITIES)})$"), "identity")
+    kind = kind.when(entity.rlike(r"^[+\d() ./-]+$"), "phone")
     for (script, gender), titles in TITLES.items():
         kind = kind.when(entity.rlike(rf"^({titles})\.? "), f"name {script} {gender}")
     return kind.otherwise("secret")
 
 
-def plain_form(kind: Column, entity: Column) -> Column:
-    """What all spellings of an entity have in common."""
-    return (
+def plain_forms(kind: Column, entity: Column) -> Column:
+    """What all spellings of an entity have in common; for a name, each of its words."""
+    words = F.split(entity, " ")
+    capitalised = F.filter(F.slice(words, 2, F.size(words)), lambda word: word.rlike(r"\p{Lu}"))
+    number = F.regexp_replace(F.regexp_replace(entity, r"[^+\d]", ""), r"^(?=1\d{10}$)", "+")
+    plain = (
         F.when(kind == "email", F.lower(entity))
-        .when(kind.isin("card", "phone"), F.regexp_replace(entity, r"\D", ""))
-        .when(kind.startswith("name"), F.regexp_extract(entity, r"\S+$", 0))
+        .when(kind == "phone", number)
+        .when(kind.isin("card", "identity"), F.regexp_replace(entity, r"\W", ""))
         .otherwise(entity)
     )
+    return F.when(kind.startswith("name"), F.array_distinct(capitalised)).otherwise(F.array(plain))
 
 
 def _draw(seed: Column, place: Column, choices: int) -> Column:
@@ -72,9 +124,9 @@ def _draw(seed: Column, place: Column, choices: int) -> Column:
     return ((F.conv(byte, 16, 10).cast("int") + place) % choices).cast("int")
 
 
-def _letter(plain: Column, seed: Column, place: Column) -> Column:
+def _letter(hexadecimal: Column, seed: Column, place: Column) -> Column:
     """A letter, for a hexadecimal number one of its digits."""
-    number = F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), _draw(seed, place, 6)).otherwise(_draw(seed, place, 26))
+    number = F.when(hexadecimal, _draw(seed, place, 6)).otherwise(_draw(seed, place, 26))
     return F.substring(F.lit(LETTERS), number + 1, F.lit(1))
 
 
@@ -85,15 +137,21 @@ def surrogate(kind: Column, plain: Column, seed: Column, draw: Column) -> Column
     get one character more with each further draw and names one syllable;
     a network address then takes any octets.
     """
-    kept = F.when(kind == "phone", F.length(plain) - 10).otherwise(0)  # a country's code
+    once = F.struct(seed.alias("seed"), plain.rlike("^([0-9a-f-]+|[0-9A-F-]+)$").alias("hexadecimal"))
+    # As a variable these are computed once, not for each character of a long secret.
+    return F.transform(F.array(once), lambda o: _surrogate(kind, plain, o["seed"], o["hexadecimal"], draw))[0]
+
+
+def _surrogate(kind: Column, plain: Column, seed: Column, hexadecimal: Column, draw: Column) -> Column:
+    kept = F.when(kind == "phone", F.length(F.regexp_extract(plain, PHONE_PREFIX, 0))).otherwise(0)
 
     def other(char: Column, place: Column) -> Column:
         return (
             F.when(place < kept, char)
             .when(char.rlike("[0-9]"), _draw(seed, place, 10).cast("string"))
-            .when(char.rlike("[a-z]"), _letter(plain, seed, place))
-            .when(char.rlike("[A-Z]"), F.upper(_letter(plain, seed, place)))
-            .when((kind == "email") & (place == 0), _letter(plain, seed, place))  # it may have signs only
+            .when(char.rlike("[a-z]"), _letter(hexadecimal, seed, place))
+            .when(char.rlike("[A-Z]"), F.upper(_letter(hexadecimal, seed, place)))
+            .when((kind == "email") & (place == 0), _letter(hexadecimal, seed, place))  # it may have signs only
             .otherwise(char)
         )
 
@@ -113,20 +171,23 @@ def surrogate(kind: Column, plain: Column, seed: Column, draw: Column) -> Column
 
 
 def rendered(kind: Column, entity: Column, drawn: Column) -> Column:
-    """The surrogate in the spelling of the entity it stands for."""
+    """The surrogates, a map by plain form, in the spelling of the entity they stand for."""
+    only = F.map_values(drawn)[0]
+    signs = F.regexp_replace(only, r"\W", "")
 
     def next_char(done: Column, char: Column) -> Column:
-        digit = char.rlike("[0-9]")
-        text = F.concat(done["text"], F.when(digit, F.substring(drawn, done["n"] + 1, F.lit(1))).otherwise(char))
-        return F.struct(text.alias("text"), (done["n"] + digit.cast("int")).alias("n"))
+        sign = char.rlike("[0-9A-Za-z]")
+        text = F.concat(done["text"], F.when(sign, F.substring(signs, done["n"] + 1, F.lit(1))).otherwise(char))
+        return F.struct(text.alias("text"), (done["n"] + sign.cast("int")).alias("n"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"))
     in_format = F.aggregate(F.split(entity, ""), start, next_char, lambda done: done["text"])
+    name = F.transform(F.split(entity, " "), lambda word, i: F.when(i > 0, F.coalesce(drawn[word], word)).otherwise(word))
     return (
-        F.when(kind.isin("card", "phone"), in_format)
-        .when(kind.startswith("name"), F.concat(F.regexp_extract(entity, r"^.* ", 0), drawn))
-        .when((kind == "email") & (entity == F.upper(entity)), F.upper(drawn))
-        .otherwise(drawn)
+        F.when(kind.isin("card", "identity", "phone"), in_format)
+        .when(kind.startswith("name"), F.array_join(name, " "))
+        .when((kind == "email") & (entity == F.upper(entity)), F.upper(only))
+        .otherwise(only)
     )
 
 
@@ -155,17 +216,21 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with surrogates in place of personal data and secrets in ``text``.
 
-    Looks for mail addresses, phone and card numbers, network addresses, keys
-    and tokens, and names after a title.  All other text and columns stay as
-    they are, null and empty texts too.  Runs on SQL functions alone.
+    Looks for mail addresses, phone, card and identity numbers, network
+    addresses, keys and tokens, and names after a title.  All other text and
+    columns stay as they are, null and empty texts too.  Runs on SQL functions
+    alone.
     """
     found = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(ENTITY), 0))).alias("entity")
     mentions = docs.select(F.col(key).alias("_key"), found).distinct().withColumn("kind", kind_of(F.col("entity")))
-    mentions = materialize(mentions.withColumn("plain", plain_form(F.col("kind"), F.col("entity"))), "mentions")
+    plain = F.explode(plain_forms(F.col("kind"), F.col("entity")))
+    mentions = materialize(mentions.withColumn("plain", plain), "mentions")
     chosen = assign_surrogates(mentions.select("kind", "plain").distinct(), secret)
-    new = rendered(F.col("kind"), F.col("entity"), F.col("surrogate"))
+    new = rendered(F.col("kind"), F.col("entity"), F.col("drawn"))
     replacements = (
         mentions.join(chosen, ["kind", "plain"])
+        .groupBy("_key", "kind", "entity")
+        .agg(F.map_from_entries(F.collect_list(F.struct("plain", "surrogate"))).alias("drawn"))
         .groupBy("_key")
         .agg(F.map_from_entries(F.collect_list(F.struct("entity", new))).alias("_surrogates"))
     )
