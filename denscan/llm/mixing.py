@@ -173,25 +173,31 @@ def mix_sources(
 
 
 def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """What the mix takes of ``docs``, as documents: one row a document and pass.
+    """What the mix takes of ``docs``, as documents: one row for each run of words without a gap.
 
-    ``text`` has the taken words in their order with the white space after
-    them, and is unchanged where all of it is taken; ``n_chars``, if there,
-    is its length.  Documents that the mix doesn't take are left out.
+    Neighbouring runs of one pass are joined; words that are apart in a
+    document never become one text.  ``text`` has the taken words with the
+    white space after them, and is unchanged where all of it is taken;
+    ``n_chars``, if there, is its length.  Documents that the mix doesn't
+    take are left out.
     """
-    runs = F.array_sort(F.collect_list(F.struct("first_word", "words")))
-    taken = mix.groupBy(key, "pass").agg(runs.alias("_runs"), F.sum("words").alias("_taken"))
-    taken = taken.groupBy(key).agg(F.collect_list(F.struct("_runs", "_taken")).alias("_passes"))
+    in_order = Window.partitionBy(key, "pass").orderBy("first_word")
+    before = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # Words left out before a run: the same for all runs that follow each other without a gap.
+    apart = mix.withColumn("_skipped", F.col("first_word") - F.coalesce(before, F.lit(0)))
+    runs = apart.groupBy(key, "pass", "_skipped").agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"))
+    taken = runs.groupBy(key).agg(F.collect_list(F.struct("first_word", "words")).alias("_runs"))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
-    rows = docs.join(taken, key).withColumn("_pass", F.explode("_passes"))
 
     def cut(every: Column) -> Column:
-        return F.transform("_pass._runs", lambda run: F.array_join(F.slice(every, run["first_word"] + 1, run["words"]), ""))
+        def text_of(run: Column) -> Column:
+            part = F.array_join(F.slice(every, run["first_word"] + 1, run["words"]), "")
+            return F.when(run["words"] == F.size(every), F.col("text")).otherwise(part)
 
-    part = F.flatten(F.transform(F.array(words), cut))  # finds the words once, not for each run
-    whole = F.col("_pass._taken") == word_count(F.col("text"))
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(part, ""))
-    rows = rows.withColumn("text", text)
+        return F.transform("_runs", text_of)
+
+    texts = F.flatten(F.transform(F.array(words), cut))  # finds the words once, not for each run
+    rows = docs.join(taken, key).withColumn("_text", F.explode(texts)).withColumn("text", F.col("_text"))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)
