@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from denscan.llm import embedding_duplicates, mixing, packing, personal_data, sharding, simhash, token_counts, toxicity, vector_search
+from denscan.llm import (
+    embedding_duplicates,
+    fill_in_middle,
+    hard_negatives,
+    mixing,
+    packing,
+    personal_data,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from denscan.sources.points import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -98,3 +111,28 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, line and symbol counts of every document and whether its quality suffices."""
+    rated = quality_rules.rate_quality(read_table(spark, tables_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rated.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut into lines to fill in its middle, with digests of the result and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every 50th of the labelled ``embeddings``."""
+    labels = embeddings.select(F.col("vec_id").alias("id"), "label")
+    vectors = vector_search.quantized(embeddings, 256, "vec_id", "embedding").join(labels, "id")
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("id") % 50 == 0))
