@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from denscan.functions.keys import join_on
-from denscan.session import new_work_dir, path_exists, read_marker, write_marker
+from denscan.session import is_complete, new_work_dir, newest_complete, path_exists
 
 
 def undirected_edges(edges: DataFrame, keys: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
@@ -93,17 +93,20 @@ def connected_components(
     self-loops and null ends are ignored).  ``vertices`` (keys, vertex)
     adds vertices without edges.  Returns keys, vertex, component.
 
-    With ``state_dir`` every round is written there as parquet with a
-    marker, and a later call with the same folder resumes from the last
-    finished round with the same result.
+    With ``state_dir`` every round is written there as parquet, and a later
+    call with the same folder and the same edges and vertices resumes from the
+    last finished round with the same result.  Other input starts anew.
     """
     keys = list(keys or [])
     spark = edges.sparkSession
     if state_dir is None:
         state_dir = new_work_dir(spark, "components")
+    else:
+        parts = [edges.select(*keys, src, dst), *([] if vertices is None else [vertices.select(*keys, "vertex")])]
+        state_dir = "/".join([state_dir.rstrip("/"), "-".join(["input", *map(_fingerprint, parts)])])
     e = _materialize_edges(spark, undirected_edges(edges, keys, src, dst), state_dir)
 
-    start, labels = _resume(spark, state_dir) if state_dir else (0, None)
+    start, labels = _resume(spark, state_dir)
     if labels is None:
         labels = _initial_labels(e, keys, vertices)
         labels = _save(spark, labels, state_dir, 0)
@@ -115,11 +118,17 @@ def connected_components(
     return labels.withColumnRenamed("label", "component")
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, whatever their order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    n, hashes = rows.agg(F.count("*"), F.coalesce(total, F.lit(0))).first()
+    return f"{n}.{int(hashes) % 2**64:x}"
+
+
 def _materialize_edges(spark: SparkSession, e: DataFrame, state_dir: str) -> DataFrame:
     path = f"{state_dir}/edges"
-    if read_marker(spark, f"{state_dir}/edges.done") is None:
+    if not is_complete(spark, path):
         e.write.mode("overwrite").parquet(path)
-        write_marker(spark, f"{state_dir}/edges.done", "ok")
     return spark.read.schema(e.schema).parquet(path)
 
 
@@ -131,8 +140,6 @@ def _save(spark: SparkSession, df: DataFrame, state_dir: str, rnd: int) -> DataF
         df.write.mode("overwrite").partitionBy("changed").parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
-    write_marker(spark, f"{state_dir}/labels/round_{rnd}.done", "ok")
-    write_marker(spark, f"{state_dir}/last_round", str(rnd))
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -141,12 +148,8 @@ def _any_changed(spark: SparkSession, state_dir: str, rnd: int) -> bool:
 
 
 def _resume(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None]:
-    last = read_marker(spark, f"{state_dir}/last_round")
-    if last is None:
-        return 0, None
-    rnd = int(last.strip())
-    path = f"{state_dir}/labels/round_{rnd}"
-    if not path_exists(spark, f"{path}.done"):
+    rnd = newest_complete(spark, f"{state_dir}/labels", "round_")
+    if rnd is None:
         return 0, None
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(f"{state_dir}/labels/round_{rnd}")
     return rnd, df.drop("changed") if "changed" in df.columns else df

@@ -26,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", root)
     if not root:
@@ -57,33 +57,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file, overwriting an older one."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """True when the table in folder ``table`` was written to its end.
 
+    Spark puts an empty file there as the last step of a write, so no other
+    marker is needed to tell what a stopped job left behind.
+    """
+    return path_exists(spark, f"{table}/_SUCCESS")
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Content of a marker file, or None when it does not exist."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
+
+def newest_complete(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The highest n for which the table ``<folder>/<prefix><n>`` is complete."""
+    if not path_exists(spark, folder):
         return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    fs, hpath = _fs_and_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    numbers = [int(name[len(prefix):]) for name in names if name.startswith(prefix) and name[len(prefix):].isdigit()]
+    return next((n for n in sorted(numbers, reverse=True) if is_complete(spark, f"{folder}/{prefix}{n}")), None)
 
 
 def materialize(df, name: str):

@@ -28,8 +28,8 @@ def latest_versions(points: DataFrame, with_versions: bool = False) -> DataFrame
     The free text ``note`` is read, compared and returned only with
     ``with_versions``; without it the scan leaves that column out.
 
-    With ``with_versions`` a ``versions`` column counts every delivered row
-    of the point, repeats included.
+    With ``with_versions`` a ``versions`` column counts the rows of the point,
+    so ``points`` should hold each of them once.
     """
     order = ["ingested_at", "x", "y", *(["note"] if with_versions else []), "dataset", "group_key", "observed_at"]
     aggs = [F.max(F.struct(*order)).alias("v")]

@@ -5,12 +5,13 @@ labels equal a batch clustering."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from denscan.operators.dbscan import dbscan
-from denscan.plans.job_queries import upsert_points
+from denscan.plans.job_queries import current_points, upsert_points
 from denscan.streaming.clusters import current_labels, start_cluster_refresh
 from denscan.streaming.lines import landed_points, start_line_ingest
 
@@ -88,12 +89,42 @@ def test_refresh_when_points_change_dataset(spark):
     assert got == [(i, "b", 0, True) for i in range(3)]
 
 
-def test_upsert_stopped_before_its_marker_is_applied_once(spark):
-    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def deliveries():
+    """Made-up rows with exact repeats, corrections, ties, nulls and equal times."""
     t0 = dt.datetime(2024, 1, 1)
-    batches = [spark.createDataFrame([(i, "a", i, 0, None, t0, t0, None)], POINTS) for i in range(2)]
-    upsert_points(spark, target, batches[0], "first")
-    batches[1].write.parquet(f"{target}/v=1")  # what a merge leaves that stops before its marker
-    for batch, name in ((batches[1], "second"), (batches[1], "second"), (batches[0], "first")):
-        state = upsert_points(spark, target, batch, name)
-    assert sorted((r.point_id, r.versions) for r in state.collect()) == [(0, 1), (1, 1)]
+    rows = [(i % 7, f"d{i % 2}", i % 3 or None, i, None if i % 4 else "g", t0, t0 + dt.timedelta(days=i % 5), None if i % 3 else "é")
+            for i in range(60)]
+    return rows + rows[:20] + rows[5:9]
+
+
+def expected(rows):
+    """Per point its different rows, and of these the latest, with nulls lowest."""
+    def order(r):
+        return [(v is not None, v) if v is not None else (False,) for v in (r[6], r[2], r[3], r[7], r[1], r[4], r[5])]
+
+    ids = {r[0] for r in rows}
+    return {i: (*max((r for r in rows if r[0] == i), key=order), len({r for r in rows if r[0] == i})) for i in ids}
+
+
+def test_upsert_is_the_same_for_any_batches(spark):
+    rows = deliveries()
+    shuffled = random.Random(2).sample(rows, len(rows))
+    for batches in ([rows], [shuffled[:30], shuffled[20:], shuffled[:5]], [rows[::-1], rows]):
+        target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for batch in batches:
+            state = upsert_points(spark, target, spark.createDataFrame(batch, POINTS))
+        assert {r.point_id: tuple(r) for r in state.collect()} == expected(rows)
+
+
+def test_upsert_stopped_at_any_write_loses_nothing(spark):
+    rows = deliveries()
+    first, second = (spark.createDataFrame(part, POINTS) for part in (rows[:30], rows[30:]))
+    for written in (["new"], ["new", "seen"], ["new", "seen", "state"]):
+        target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        upsert_points(spark, target, first)
+        for table in written:  # what a merge leaves that stops while it writes the last of these
+            half = spark.createDataFrame([(0, "made up")], "point_id bigint, digest string")
+            half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", table != written[-1]).parquet(f"{target}/{table}/v=1")
+        assert {r.point_id: tuple(r) for r in current_points(spark, target).collect()} == expected(rows[:30])
+        state = upsert_points(spark, target, second)
+        assert {r.point_id: tuple(r) for r in state.collect()} == expected(rows)
