@@ -144,13 +144,13 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
     Takes at most ``SAMPLE`` different texts, chosen by a hash.  Rows without
     a text or label teach nothing; without toxic rows there are no insults.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(toxic).isin(0, 1))
+    rows = labelled.where(F.col(text).isNotNull() & F.col(toxic).isin(0, 1)).withColumn("_id", F.xxhash64(text))
+    # The hashes alone tell which texts are taken, so no task gathers texts to choose from.
+    last = rows.select("_id").distinct().orderBy("_id").limit(SAMPLE).agg(F.max("_id")).first()[0]
     sample = (
-        rows.groupBy(F.col(text).alias("text"))
+        rows.where(F.col("_id") <= F.lit(last).cast("long"))
+        .groupBy(F.col("_id").alias("id"), F.col(text).alias("text"))
         .agg(F.max(toxic).alias("toxic"))
-        .withColumn("id", F.xxhash64("text"))
-        .orderBy("id")
-        .limit(SAMPLE)
         .repartition(TASKS, "id")
         .persist()
     )
