@@ -15,7 +15,7 @@ from denscan.operators.areas import assign_grid, extents, grid_areas, grid_shape
 from denscan.operators.boxes import box_bounds as box_rectangles
 from denscan.operators.boxes import eps_boxes
 from denscan.plans.common import clean_points_of, clustering_input
-from denscan.plans.sql_blocks import CLEAN_POINTS_CTE, with_ctes
+from denscan.plans.sql_blocks import BOXES_CTE, CLEAN_POINTS_CTE, with_ctes
 from denscan.sources.points import read_table
 
 _PARAM_COLS = ["param_id", "dataset", "eps", "grid_unit"]
@@ -169,32 +169,10 @@ def box_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_BOXES_CTE = """
-bp AS (SELECT c.point_id, c.dataset, c.x, c.y, f.eps, f.eps / sqrt(2) AS w
-       FROM clean c JOIN first_params f USING (dataset)),
-xs AS (SELECT DISTINCT dataset, x, w FROM bp),
-strips AS (
-  SELECT dataset, min(x) AS start, 0 AS strip_no, any_value(w) AS w FROM xs GROUP BY dataset
-  UNION ALL
-  SELECT s.dataset, n.start, s.strip_no + 1, s.w
-  FROM strips s, LATERAL (SELECT min(x) AS start FROM xs WHERE xs.dataset = s.dataset AND xs.x > s.start + s.w) n
-  WHERE n.start IS NOT NULL),
-ps AS (SELECT b.*, s.strip_no FROM bp b JOIN strips s ON s.dataset = b.dataset AND b.x >= s.start AND b.x <= s.start + s.w),
-ys AS (SELECT DISTINCT dataset, strip_no, y, w FROM ps),
-boxes AS (
-  SELECT dataset, strip_no, min(y) AS start, 0 AS box_no, any_value(w) AS w FROM ys GROUP BY dataset, strip_no
-  UNION ALL
-  SELECT b.dataset, b.strip_no, n.start, b.box_no + 1, b.w
-  FROM boxes b, LATERAL (SELECT min(y) AS start FROM ys
-                         WHERE ys.dataset = b.dataset AND ys.strip_no = b.strip_no AND ys.y > b.start + b.w) n
-  WHERE n.start IS NOT NULL),
-pb AS (SELECT p.*, b.box_no FROM ps p JOIN boxes b ON b.dataset = p.dataset AND b.strip_no = p.strip_no
-       AND p.y >= b.start AND p.y <= b.start + b.w)"""
-
-EPS_BOXES_GREEDY_SQL = with_ctes(CLEAN_POINTS_CTE, _BOXES_CTE) + """
+EPS_BOXES_GREEDY_SQL = with_ctes(CLEAN_POINTS_CTE, BOXES_CTE) + """
 SELECT point_id, dataset, CAST(strip_no AS BIGINT) AS strip_no, CAST(box_no AS BIGINT) AS box_no FROM pb"""
 
-BOX_BOUNDS_SQL = with_ctes(CLEAN_POINTS_CTE, _BOXES_CTE) + """
+BOX_BOUNDS_SQL = with_ctes(CLEAN_POINTS_CTE, BOXES_CTE) + """
 SELECT dataset, CAST(strip_no AS BIGINT) AS strip_no, CAST(box_no AS BIGINT) AS box_no,
        CAST(min(x) - max(eps) AS DOUBLE) AS x_start, CAST(max(x) + max(eps) AS DOUBLE) AS x_end,
        CAST(min(y) - max(eps) AS DOUBLE) AS y_start, CAST(max(y) + max(eps) AS DOUBLE) AS y_end,

@@ -19,7 +19,7 @@ from denscan.operators.outlines import convex_outlines
 from denscan.operators.sampling import first_n_by_key
 from denscan.plans.common import clean_points_of, clustering_input
 from denscan.plans.sql_blocks import CLEAN_POINTS_CTE, CLEAN_PTS, dbscan_ctes, with_ctes
-from denscan.sources.points import missing_coordinates, read_table
+from denscan.sources.points import latest_versions, missing_coordinates, read_table
 
 KEYS = ["dataset"]
 
@@ -39,7 +39,7 @@ SELECT point_id, dataset, x, y, group_key, observed_at FROM clean"""
 
 def missing_coordinate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine list: points whose latest version lacks a coordinate."""
-    return missing_coordinates(read_table(spark, tables_dir, "points"))
+    return missing_coordinates(latest_versions(read_table(spark, tables_dir, "points")))
 
 
 MISSING_COORDINATE_POINTS_SQL = with_ctes(CLEAN_POINTS_CTE) + """

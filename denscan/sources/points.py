@@ -55,9 +55,8 @@ def clean_points(points: DataFrame) -> DataFrame:
     )
 
 
-def missing_coordinates(points: DataFrame) -> DataFrame:
-    """Quarantine list: points whose latest version lacks x, y or both."""
-    latest = latest_versions(points)
+def missing_coordinates(latest: DataFrame) -> DataFrame:
+    """Quarantine list: the ``latest`` versions of points that lack x, y or both."""
     missing = (
         F.when(F.col("x").isNull() & F.col("y").isNull(), F.lit("xy"))
         .when(F.col("x").isNull(), F.lit("x"))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from denscan.operators.areas import assign_grid, extents, grid_shape
-from denscan.operators.boxes import eps_boxes, greedy_starts
+from denscan.operators.boxes import eps_boxes, greedy_cut
 from denscan.operators.knn import kth_distances
 from denscan.plans.job_queries import grid_dbscan, grid_dbscan_compat
 
@@ -24,9 +24,21 @@ def _points(spark, coords, eps, min_pts, unit=100.0, dataset="d"):
             .withColumn("grid_unit", F.lit(float(unit))))
 
 
-def test_greedy_starts_walks_sorted_values():
-    assert list(greedy_starts(np.array([0, 10, 11, 30]), 10.5)) == [0, 11, 30]
-    assert list(greedy_starts(np.array([5]), 1.0)) == [5]
+def test_greedy_starts_equal_a_walk(spark):
+    rng = np.random.default_rng(0)
+    groups = {"a": (10.5, [0, 10, 11, 30]), "b": (1.0, [5]), None: (7.0, range(-300, 300, 7)),
+              "c": (0.7, range(50)), "d": (35.3, rng.integers(-4000, 4000, 700).tolist())}
+    rows = [(g, int(v), w) for g, (w, values) in groups.items() for v in values]
+    table = spark.createDataFrame(rows, "dataset string, x bigint, w double").repartition(3)
+    want = set()
+    for g, (w, values) in groups.items():
+        end, n = -np.inf, 0
+        for v in sorted(set(values)):
+            if v > end:
+                want.add((g, int(v), n, w))
+                end, n = v + w, n + 1
+    assert {tuple(r) for r in greedy_cut(table, ["dataset"], "x", "w", "n").select("dataset", "start", "n", "w").collect()} == want
+    assert greedy_cut(table.limit(0), ["dataset"], "x", "w", "n").isEmpty()
 
 
 def test_greedy_boxes_small_case(spark):

@@ -31,6 +31,7 @@ CASES = [
     (tn.param_pair_agreement, tn.PARAM_PAIR_AGREEMENT_SQL),
     (jq.points_dbscan_job, jq.POINTS_DBSCAN_JOB_SQL),
     (jq.grid_dbscan_job, jq.GRID_DBSCAN_JOB_SQL),
+    (jq.box_dbscan_job, jq.BOX_DBSCAN_JOB_SQL),
     (jq.dbscan_param_sweep, jq.DBSCAN_PARAM_SWEEP_SQL),
     (jq.points_upsert, jq.POINTS_UPSERT_SQL),
     (sq.streaming_line_ingest, sq.STREAMING_LINE_INGEST_SQL),
