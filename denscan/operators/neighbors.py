@@ -15,11 +15,16 @@ The join runs over distinct coordinates with a weight (how many points sit
 there), not over points, so a pile of points on one coordinate costs one
 row.  Exploding over one offset of each ``(o, -o)`` pair finds every
 cross-cell pair exactly once, halving the join.
+
+Where exact counts are asked for, crowded cells are compared as wholes and
+taken apart only along the circle of radius eps (see ``near_cells``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from denscan.functions.geometry import (
@@ -30,7 +35,8 @@ from denscan.functions.geometry import (
     small_cell_side,
     within_eps,
 )
-from denscan.functions.keys import and_all, join_on, same_keys
+from denscan.functions.keys import and_all, join_on, prefixed, same_keys
+from denscan.session import materialize
 
 
 def coordinate_table(points: DataFrame, keys: list[str], id_col: str, core_col: str | None = None) -> DataFrame:
@@ -101,19 +107,91 @@ def cell_weights(coords: DataFrame, keys: list[str]) -> DataFrame:
     return coords.groupBy(*keys, "cx", "cy").agg(F.sum("w").alias("cell_w"))
 
 
+def _nodes(coords: DataFrame, keys: list[str], level: int, prefix: str) -> DataFrame:
+    """The occupied cells whose side is that of the small cells halved
+    ``level`` times: keys, qx, qy, coordinates n, points w and bounds."""
+    nodes = _at_level(coords, level).groupBy(*keys, "qx", "qy").agg(
+        F.count("*").alias("n"), F.sum("w").alias("w"), F.min("x").alias("x0"), F.max("x").alias("x1"),
+        F.min("y").alias("y0"), F.max("y").alias("y1"), F.max("eps").alias("eps"),
+    )
+    return prefixed(nodes, prefix, keys)
+
+
+def _at_level(coords: DataFrame, level: int) -> DataFrame:
+    side = small_cell_side("eps") / 2**level
+    return coords.withColumns({"qx": cell_index("x", side), "qy": cell_index("y", side)})
+
+
+def _reached(pairs: DataFrame, keys: list[str], listed: int) -> DataFrame:
+    """Of pairs of cells a and b, those whose bounds come closer than eps.
+
+    Adds ``whole`` (every coordinate of one is a neighbour of every one of
+    the other) and ``few`` (at most ``listed`` pairs of coordinates)."""
+    def gap(axis: str) -> Column:
+        return F.greatest(F.lit(0), F.col(f"b_{axis}0") - F.col(f"a_{axis}1"), F.col(f"a_{axis}0") - F.col(f"b_{axis}1"))
+
+    def span(axis: str) -> Column:
+        return F.greatest(F.col(f"b_{axis}1") - F.col(f"a_{axis}0"), F.col(f"a_{axis}1") - F.col(f"b_{axis}0"))
+
+    limit = F.col("a_eps") * F.col("a_eps")
+    whole = span("x") * span("x") + span("y") * span("y") < limit
+    return pairs.where(gap("x") * gap("x") + gap("y") * gap("y") < limit).select(
+        *keys, *[f"{side}_{c}" for side in "ab" for c in ("qx", "qy", "w", "n")],
+        whole.alias("whole"), (F.col("a_n") * F.col("b_n") <= listed).alias("few"),
+    )
+
+
+def near_cells(coords: DataFrame, keys: list[str], listed: int = 16384) -> list[DataFrame]:
+    """Pairs of cells with neighbours across them, one table for each level.
+
+    Level 0 holds the pairs of nearby small cells.  A pair that is neither
+    wholly within eps nor has few coordinates is replaced by the pairs of its
+    quarters on the next level.  So of two crowded cells only the parts that
+    eps cuts through are ever taken apart.
+    """
+    a, b = _nodes(coords, keys, 0, "a_"), _nodes(coords, keys, 0, "b_")
+    a = a.withColumn("o", F.explode(offsets_column(HALF_OFFSETS)))
+    a = a.withColumns({"b_qx": F.col("a_qx") + F.col("o.ox"), "b_qy": F.col("a_qy") + F.col("o.oy")}).drop("o")
+    levels = []
+    while True:
+        pairs = join_on(a, b, [*keys, "b_qx", "b_qy"])
+        levels.append(materialize(_reached(pairs, keys, listed), "near_cells"))
+        crowded = levels[-1].where(~F.col("whole") & ~F.col("few"))
+        if crowded.isEmpty():
+            return levels
+        crowded = crowded.select(*keys, *[F.col(f"{side}_{q}").alias(f"{side}_{q}_up") for side in "ab" for q in ("qx", "qy")])
+        a, b = (
+            _nodes(coords, keys, len(levels), f"{side}_").withColumns(
+                {f"{side}_{q}_up": F.shiftright(f"{side}_{q}", 1) for q in ("qx", "qy")}
+            )
+            for side in "ab"
+        )
+        a = join_on(a, crowded, [*keys, "a_qx_up", "a_qy_up"])
+        a = join_on(a, b.select(*keys, "b_qx_up", "b_qy_up", "b_qx", "b_qy"), [*keys, "b_qx_up", "b_qy_up"])
+        b = b.drop("b_qx_up", "b_qy_up")
+
+
 def neighbor_counts(coords: DataFrame, keys: list[str]) -> DataFrame:
     """Exact neighbour count (self included) of every coordinate.
 
-    n_neighbors = points in the own cell + weights of the coordinates within
-    eps in the other cells.  Adds ``cell_w`` and ``n_neighbors``.
+    n_neighbors = points in the own cell + points of the cells wholly within
+    eps + weights of the coordinates within eps in the cells that eps cuts
+    through.  Only the last are paired one by one, and never two crowded
+    cells.  Adds ``cell_w`` and ``n_neighbors``.
     """
-    pairs = cell_pairs(coords, coords, keys, HALF_OFFSETS, ["w"], ["w"])
-    # Each pair counts for both of its ends, in one pass over the join.
-    ends = F.array(
-        F.struct("x", "y", F.col("b_w").alias("c")),
-        F.struct(F.col("b_x").alias("x"), F.col("b_y").alias("y"), F.col("w").alias("c")),
-    )
-    cross = pairs.select(*keys, F.inline(ends)).groupBy(*keys, "x", "y").agg(F.sum("c").alias("cross_w"))
+    parts = []
+    for level, near in enumerate(near_cells(coords, keys)):
+        placed = _at_level(coords, level).select(*keys, "x", "y", "w", "eps", "qx", "qy")
+        # Each pair counts for both of its ends, in one pass.
+        ends = F.array(*[F.struct(F.col(f"{s}_qx").alias("qx"), F.col(f"{s}_qy").alias("qy"), F.col(f"{o}_w").alias("c")) for s, o in ("ab", "ba")])
+        whole = near.where("whole").select(*keys, F.inline(ends)).groupBy(*keys, "qx", "qy").agg(F.sum("c").alias("c"))
+        parts.append(join_on(placed.select(*keys, "x", "y", "qx", "qy"), whole, [*keys, "qx", "qy"]).select(*keys, "x", "y", "c"))
+        cut = near.where(~F.col("whole") & F.col("few")).select(*keys, "a_qx", "a_qy", "b_qx", "b_qy")
+        for side in "ab":
+            cut = join_on(cut, prefixed(placed, f"{side}_", keys), [*keys, f"{side}_qx", f"{side}_qy"])
+        ends = F.array(*[F.struct(F.col(f"{s}_x").alias("x"), F.col(f"{s}_y").alias("y"), F.col(f"{o}_w").alias("c")) for s, o in ("ab", "ba")])
+        parts.append(cut.where(within_eps("a_x", "a_y", "b_x", "b_y", "a_eps")).select(*keys, F.inline(ends)))
+    cross = reduce(DataFrame.unionByName, parts).groupBy(*keys, "x", "y").agg(F.sum("c").alias("cross_w"))
     out = join_on(coords, cell_weights(coords, keys), keys + ["cx", "cy"])
     out = join_on(out, cross, keys + ["x", "y"], "left")
     return out.withColumn(

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from denscan.functions.geometry import NEAR_OFFSETS, cell_index, small_cell_side
 from denscan.operators import summary
 from denscan.operators.dbscan import cluster_coordinates, dbscan
-from denscan.operators.neighbors import cell_pairs, coordinate_table, neighbor_counts, point_pairs
+from denscan.operators.neighbors import cell_pairs, coordinate_table, core_flags, neighbor_counts, point_pairs
 from denscan.operators.outlines import convex_outlines
 from denscan.operators.sampling import first_n_by_key
-from denscan.plans.common import clean_points_of, clustering_input
+from denscan.plans.common import clean_points_of, clustering_input, clustering_table
 from denscan.plans.sql_blocks import CLEAN_POINTS_CTE, CLEAN_PTS, dbscan_ctes, with_ctes
+from denscan.session import materialize
 from denscan.sources.points import latest_versions, missing_coordinates, read_table
 
 KEYS = ["dataset"]
@@ -158,7 +159,7 @@ ORDER BY n_points DESC, dataset, cell_x, cell_y LIMIT 100"""
 def eps_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ordered pairs of clean points of one dataset closer than eps,
     each point with itself too."""
-    pts = clustering_input(spark, tables_dir)
+    pts = clustering_table(spark, tables_dir)
     return point_pairs(pts, KEYS, "point_id").select("point_id", "neighbor_id")
 
 
@@ -175,8 +176,8 @@ SELECT point_id, neighbor_id FROM pairs"""
 
 
 def _point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pts = clustering_input(spark, tables_dir)
-    counts = neighbor_counts(coordinate_table(pts, KEYS, "point_id"), KEYS)
+    pts = clustering_table(spark, tables_dir)
+    counts = neighbor_counts(materialize(coordinate_table(pts, KEYS, "point_id"), "coordinates"), KEYS)
     return pts.join(counts.select("dataset", "x", "y", "n_neighbors"), ["dataset", "x", "y"])
 
 
@@ -206,9 +207,9 @@ WHERE c.n >= p.min_pts"""
 def core_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unordered pairs of distinct core neighbours (src < dst): the graph
     whose components are the clusters."""
-    pts = clustering_input(spark, tables_dir)
-    counts = neighbor_counts(coordinate_table(pts, KEYS, "point_id"), KEYS)
-    core_coords = counts.where(F.col("n_neighbors") >= F.col("min_pts")).select("dataset", "x", "y")
+    pts = clustering_table(spark, tables_dir)
+    flags = core_flags(materialize(coordinate_table(pts, KEYS, "point_id"), "coordinates"), KEYS)
+    core_coords = flags.where("is_core").select("dataset", "x", "y")
     cores = pts.join(core_coords, ["dataset", "x", "y"], "left_semi")
     pairs = point_pairs(cores, KEYS, "point_id")
     return pairs.where(F.col("point_id") < F.col("neighbor_id")).select(
@@ -229,7 +230,7 @@ WHERE point_id < neighbor_id AND point_id IN (SELECT point_id FROM cores)
 
 def labeled_points(spark: SparkSession, tables_dir: str, border: str = "first", exact_counts: bool = False) -> DataFrame:
     """Clean points with cluster_id and is_core (see ``operators.dbscan``)."""
-    return dbscan(clustering_input(spark, tables_dir), KEYS, "point_id", border, exact_counts)
+    return dbscan(clustering_table(spark, tables_dir), KEYS, "point_id", border, exact_counts)
 
 
 def dbscan_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +259,7 @@ FROM pts p LEFT JOIN cc c USING (pk) LEFT JOIN blinks b ON b.pk = p.pk AND c.lbl
 def dbscan_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Independent clustering within each (dataset, group_key); the group
     key is compared exactly as stored and null forms its own group."""
-    pts = clustering_input(spark, tables_dir)
+    pts = clustering_table(spark, tables_dir)
     out = dbscan(pts, ["dataset", "group_key"], "point_id")
     return out.select("point_id", "dataset", "group_key", "cluster_id", "is_core")
 
@@ -415,7 +416,7 @@ FROM pts p JOIN labels l USING (pk) WHERE l.cluster_id <> -1 GROUP BY p.g, l.clu
 def daily_window_dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clustering of each dataset within each calendar day of observation
     (tumbling daily windows; late arrivals join the day they were observed)."""
-    pts = clustering_input(spark, tables_dir).withColumn("day", F.to_date("observed_at"))
+    pts = clustering_table(spark, tables_dir).withColumn("day", F.to_date("observed_at"))
     out = dbscan(pts, ["dataset", "day"], "point_id")
     return out.select("point_id", "dataset", "day", "cluster_id", "is_core")
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from denscan.operators.dbscan import dbscan
+from denscan.operators.neighbors import coordinate_table, near_cells, neighbor_counts
 
 
 def make_points(spark, coords, eps, min_pts, dataset="d"):
@@ -167,3 +169,21 @@ def test_ids_repeated_at_several_coordinates(spark):
 
 def _neighbours(pts, i, eps):
     return {j for j, p in enumerate(pts) if (p[1] - pts[i][1]) ** 2 + (p[2] - pts[i][2]) ** 2 < eps * eps}
+
+
+def test_neighbor_counts_of_a_dense_pile_list_few_pairs(spark):
+    rng = np.random.default_rng(1)
+    pile = rng.normal(0, 40, (6000, 2)).round().astype(int)
+    rows = [("a", i, int(x), int(y), 60.0, 5) for i, (x, y) in enumerate(pile)]
+    rows += [(None, i, int(x) * 3, int(y), 7.5, 5) for i, (x, y) in enumerate(pile[:500])]
+    points = spark.createDataFrame(rows, "dataset string, point_id bigint, x bigint, y bigint, eps double, min_pts int")
+    coords = coordinate_table(points, ["dataset"], "point_id").cache()
+    got = {(r.dataset, r.x, r.y): r.n_neighbors for r in neighbor_counts(coords, ["dataset"]).collect()}
+    for name, eps in (("a", 60.0), (None, 7.5)):
+        at = np.array([(x, y) for d, _, x, y, *_ in rows if d == name])
+        near = ((at[:, None] - at[None]) ** 2).sum(2) < eps**2
+        assert all(got[name, x, y] == n for (x, y), n in zip(at.tolist(), near.sum(1).tolist()))
+    levels = near_cells(coords, ["dataset"])
+    listed = sum(level.where("few and not whole").selectExpr("coalesce(sum(a_n * b_n), 0)").first()[0] for level in levels)
+    n = coords.where("dataset = 'a'").count()
+    assert len(levels) > 2 and listed < n * n / 8
