@@ -52,3 +52,19 @@ def within_eps(ax, ay, bx, by, eps) -> Column:
 def offsets_column(offsets) -> Column:
     """An array of (ox, oy) structs to explode a row over nearby cells."""
     return F.array(*[F.struct(F.lit(dx).alias("ox"), F.lit(dy).alias("oy")) for dx, dy in offsets])
+
+
+def squared_gap(a: str, b: str) -> Column:
+    """Least squared distance between two boxes, given by columns x0, x1, y0, y1 with the prefixes ``a`` and ``b``."""
+    def gap(axis: str) -> Column:
+        return F.greatest(F.lit(0), F.col(f"{b}{axis}0") - F.col(f"{a}{axis}1"), F.col(f"{a}{axis}0") - F.col(f"{b}{axis}1"))
+
+    return gap("x") * gap("x") + gap("y") * gap("y")
+
+
+def squared_span(a: str, b: str) -> Column:
+    """Largest squared distance between points of two boxes (see ``squared_gap``)."""
+    def span(axis: str) -> Column:
+        return F.greatest(F.col(f"{b}{axis}1") - F.col(f"{a}{axis}0"), F.col(f"{a}{axis}1") - F.col(f"{b}{axis}0"))
+
+    return span("x") * span("x") + span("y") * span("y")

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from denscan.functions.geometry import (
@@ -33,6 +33,8 @@ from denscan.functions.geometry import (
     cell_index,
     offsets_column,
     small_cell_side,
+    squared_gap,
+    squared_span,
     within_eps,
 )
 from denscan.functions.keys import and_all, join_on, prefixed, same_keys
@@ -127,17 +129,10 @@ def _reached(pairs: DataFrame, keys: list[str], listed: int) -> DataFrame:
 
     Adds ``whole`` (every coordinate of one is a neighbour of every one of
     the other) and ``few`` (at most ``listed`` pairs of coordinates)."""
-    def gap(axis: str) -> Column:
-        return F.greatest(F.lit(0), F.col(f"b_{axis}0") - F.col(f"a_{axis}1"), F.col(f"a_{axis}0") - F.col(f"b_{axis}1"))
-
-    def span(axis: str) -> Column:
-        return F.greatest(F.col(f"b_{axis}1") - F.col(f"a_{axis}0"), F.col(f"a_{axis}1") - F.col(f"b_{axis}0"))
-
     limit = F.col("a_eps") * F.col("a_eps")
-    whole = span("x") * span("x") + span("y") * span("y") < limit
-    return pairs.where(gap("x") * gap("x") + gap("y") * gap("y") < limit).select(
+    return pairs.where(squared_gap("a_", "b_") < limit).select(
         *keys, *[f"{side}_{c}" for side in "ab" for c in ("qx", "qy", "w", "n")],
-        whole.alias("whole"), (F.col("a_n") * F.col("b_n") <= listed).alias("few"),
+        (squared_span("a_", "b_") < limit).alias("whole"), (F.col("a_n") * F.col("b_n") <= listed).alias("few"),
     )
 
 

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from denscan.plans import area_queries as aq
+from denscan.plans import distance_queries as dq
 from denscan.plans import job_queries as jq
 from denscan.plans import point_queries as pq
 from denscan.plans import stream_queries as sq
@@ -32,6 +33,8 @@ CASES = [
     (jq.points_dbscan_job, jq.POINTS_DBSCAN_JOB_SQL),
     (jq.grid_dbscan_job, jq.GRID_DBSCAN_JOB_SQL),
     (jq.box_dbscan_job, jq.BOX_DBSCAN_JOB_SQL),
+    (dq.noise_distances, dq.NOISE_DISTANCES_SQL),
+    (dq.cluster_gaps, dq.CLUSTER_GAPS_SQL),
     (jq.dbscan_param_sweep, jq.DBSCAN_PARAM_SWEEP_SQL),
     (jq.points_upsert, jq.POINTS_UPSERT_SQL),
     (sq.streaming_line_ingest, sq.STREAMING_LINE_INGEST_SQL),
