@@ -107,7 +107,7 @@ def cluster_coordinates(
     return labeled_cores, others.select(*other_cols)
 
 
-def _edge_rows(cells: DataFrame, keys: list[str], axis: str, toward_plus: bool, extra: list[str]) -> DataFrame:
+def nearest_rows(cells: DataFrame, keys: list[str], axis: str, toward_plus: bool, extra: list[str]) -> DataFrame:
     """Per cell and per value of the other axis, the one coordinate nearest
     the neighbouring cell in direction ``axis`` (+ or -).
 
@@ -176,13 +176,13 @@ def cell_links(cores_v: DataFrame, keys: list[str]) -> DataFrame:
     for axis, offsets in (("x", right), ("y", up)):
         near = _near_box_pairs(boxes, keys, offsets)
         near = join_on(near, found, keys + ["src", "dst"], "left_anti")
-        a = _edge_rows(cores_v, keys, axis, True, ["vid"])
+        a = nearest_rows(cores_v, keys, axis, True, ["vid"])
         a = a.withColumn("o", F.explode(offsets_column(offsets))).select(
             *keys, "x", "y", "eps", F.col("vid").alias("src"),
             (F.col("cx") + F.col("o.ox")).alias("ncx"), (F.col("cy") + F.col("o.oy")).alias("ncy"),
         )
         a = join_on(a, near.select(*keys, "src", "ncx", "ncy"), keys + ["src", "ncx", "ncy"], "left_semi")
-        b = _edge_rows(cores_v, keys, axis, False, ["vid"]).select(
+        b = nearest_rows(cores_v, keys, axis, False, ["vid"]).select(
             *keys, F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("b_x"),
             F.col("y").alias("b_y"), F.col("vid").alias("dst"),
         )
@@ -225,7 +225,7 @@ def border_links(others: DataFrame, cores: DataFrame, keys: list[str]) -> DataFr
             offsets = [o for o in OTHER_OFFSETS if o[0] * sign > 0]
         else:
             offsets = [o for o in OTHER_OFFSETS if o[0] == 0 and o[1] * sign > 0]
-        rows = _edge_rows(cores, keys, axis, sign < 0, ["cluster_id"])
+        rows = nearest_rows(cores, keys, axis, sign < 0, ["cluster_id"])
         part = cell_pairs(others, rows, keys, offsets, [], ["cluster_id"]).select(
             *keys, "x", "y", F.col("b_cluster_id").alias("cluster_id")
         )

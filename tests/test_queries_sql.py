@@ -33,6 +33,7 @@ CASES = [
     (jq.points_dbscan_job, jq.POINTS_DBSCAN_JOB_SQL),
     (jq.grid_dbscan_job, jq.GRID_DBSCAN_JOB_SQL),
     (jq.box_dbscan_job, jq.BOX_DBSCAN_JOB_SQL),
+    (jq.cluster_growth_job, jq.CLUSTER_GROWTH_JOB_SQL),
     (dq.noise_distances, dq.NOISE_DISTANCES_SQL),
     (dq.cluster_gaps, dq.CLUSTER_GAPS_SQL),
     (jq.dbscan_param_sweep, jq.DBSCAN_PARAM_SWEEP_SQL),
