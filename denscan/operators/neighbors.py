@@ -40,6 +40,9 @@ from denscan.functions.geometry import (
 from denscan.functions.keys import and_all, join_on, prefixed, same_keys
 from denscan.session import materialize
 
+#: Parts in which the points of a crowded coordinate are looked up.
+SPREAD = 64
+
 
 def coordinate_table(points: DataFrame, keys: list[str], id_col: str, core_col: str | None = None) -> DataFrame:
     """Distinct coordinates per group with their weight and smallest id.
@@ -220,28 +223,56 @@ def core_flags(coords: DataFrame, keys: list[str], exact_counts: bool = False) -
     return dense.unionByName(sparse)
 
 
-def point_pairs(points: DataFrame, keys: list[str], id_col: str) -> DataFrame:
-    """All ordered pairs (id, neighbor_id) of points of one group closer than
-    eps, each point paired with itself, coinciding points paired too.
+def id_blocks(points: DataFrame, coords: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+    """The ids on every coordinate in blocks: keys, x, y, block, ids.
+
+    ``coords`` names the number of ``blocks`` of each coordinate.  Only the
+    crowded ones are looked up, and each is repeated for all ``SPREAD`` parts of
+    its points, so no task gets all points of one coordinate.
+    """
+    crowded = coords.where("blocks > 1").select(*keys, "x", "y", "blocks", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    digest = F.xxhash64(id_col)
+    placed = points.select(*keys, "x", "y", F.col(id_col).alias("id"), F.pmod(digest, F.lit(SPREAD)).alias("part"), digest.alias("digest"))
+    placed = join_on(placed, crowded, [*keys, "x", "y", "part"], "left")
+    block = F.coalesce(F.pmod("digest", "blocks"), F.lit(0)).cast("bigint")
+    return placed.groupBy(*keys, "x", "y", block.alias("block")).agg(F.collect_list("id").alias("ids"))
+
+
+def point_pairs(points: DataFrame, keys: list[str], id_col: str, both_ways: bool = True, block_ids: int = 1024) -> DataFrame:
+    """All ordered pairs (point_id, neighbor_id) of points of one group closer
+    than eps, each point paired with itself, coinciding points paired too.
+    Without ``both_ways`` each pair of different points comes once, the smaller
+    id first.
 
     Coordinates are paired first (same cell: every pair; other cells: the
-    cell join), then expanded to the point ids on each coordinate.  The
-    output is as large as the neighbour relation itself.
+    cell join).  The ids on a coordinate travel in blocks of about
+    ``block_ids``, and pairs of blocks are expanded last.  So the shuffles
+    move blocks rather than pairs, and the pairs of a crowded coordinate are
+    made by many tasks.  The output is as large as the neighbour relation.
     """
-    coords = coordinate_table(points, keys, id_col)
-    cross = cell_pairs(coords, coords, keys, HALF_OFFSETS)
-    both_ways = F.array(
-        F.struct("x", "y", "b_x", "b_y"),
-        F.struct(F.col("b_x").alias("x"), F.col("b_y").alias("y"), F.col("x").alias("b_x"), F.col("y").alias("b_y")),
+    coords = coordinate_table(points, keys, id_col).withColumn("blocks", F.ceil(F.col("w") / block_ids))
+    coords = materialize(coords, "pair_coordinates")
+    ends = ["x", "y", "blocks", "b_x", "b_y", "b_blocks"]
+    cross = cell_pairs(coords, coords, keys, HALF_OFFSETS, ["blocks"], ["blocks"])
+    same = join_on(
+        coords.select(*keys, "x", "y", "blocks", "cx", "cy"),
+        coords.select(*keys, *[F.col(c).alias("b_" + c) for c in ("x", "y", "blocks")], "cx", "cy"), [*keys, "cx", "cy"],
     )
-    cross = cross.select(*keys, F.inline(both_ways))
-    same_a = coords.select(*keys, "x", "y", "cx", "cy")
-    same_b = coords.select(*keys, F.col("x").alias("b_x"), F.col("y").alias("b_y"), "cx", "cy")
-    same = join_on(same_a, same_b, keys + ["cx", "cy"]).drop("cx", "cy")
-    coord_pairs = cross.unionByName(same)
-    ids_a = points.select(*keys, "x", "y", F.col(id_col).alias("point_id"))
-    ids_b = points.select(*keys, F.col("x").alias("b_x"), F.col("y").alias("b_y"),
-                          F.col(id_col).alias("neighbor_id"))
-    out = join_on(coord_pairs, ids_a, keys + ["x", "y"])
-    out = join_on(out, ids_b, keys + ["b_x", "b_y"])
-    return out.select(*keys, "point_id", "neighbor_id")
+    if both_ways:
+        turned = F.struct(*[F.col(c).alias(name) for c, name in zip(ends[3:] + ends[:3], ends)])
+        cross = cross.select(*keys, F.inline(F.array(F.struct(*ends), turned)))
+    else:
+        same = same.where(F.struct("x", "y") <= F.struct("b_x", "b_y"))
+    pairs = cross.select(*keys, *ends).unionByName(same.select(*keys, *ends))
+    for blocks, block in (("blocks", "block"), ("b_blocks", "b_block")):
+        pairs = pairs.withColumn(block, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)))
+
+    ids = id_blocks(points, coords, keys, id_col)
+    out = join_on(pairs, ids, [*keys, "x", "y", "block"])
+    out = join_on(out, prefixed(ids, "b_", keys), [*keys, "b_x", "b_y", "b_block"])
+    out = out.withColumn("point_id", F.explode("ids")).withColumn("neighbor_id", F.explode("b_ids"))
+    if both_ways:
+        return out.select(*keys, "point_id", "neighbor_id")
+    coincide = (F.col("x") == F.col("b_x")) & (F.col("y") == F.col("b_y"))
+    out = out.where(~coincide | (F.col("point_id") < F.col("neighbor_id")))
+    return out.select(*keys, F.least("point_id", "neighbor_id").alias("point_id"), F.greatest("point_id", "neighbor_id").alias("neighbor_id"))

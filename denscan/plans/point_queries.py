@@ -211,10 +211,8 @@ def core_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags = core_flags(materialize(coordinate_table(pts, KEYS, "point_id"), "coordinates"), KEYS)
     core_coords = flags.where("is_core").select("dataset", "x", "y")
     cores = pts.join(core_coords, ["dataset", "x", "y"], "left_semi")
-    pairs = point_pairs(cores, KEYS, "point_id")
-    return pairs.where(F.col("point_id") < F.col("neighbor_id")).select(
-        F.col("point_id").alias("src"), F.col("neighbor_id").alias("dst")
-    )
+    pairs = point_pairs(cores, KEYS, "point_id", both_ways=False)
+    return pairs.select(F.col("point_id").alias("src"), F.col("neighbor_id").alias("dst"))
 
 
 CORE_EDGES_SQL = with_ctes(CLEAN_POINTS_CTE, _PAIRS_CTE) + """

@@ -187,3 +187,16 @@ def test_neighbor_counts_of_a_dense_pile_list_few_pairs(spark):
     listed = sum(level.where("few and not whole").selectExpr("coalesce(sum(a_n * b_n), 0)").first()[0] for level in levels)
     n = coords.where("dataset = 'a'").count()
     assert len(levels) > 2 and listed < n * n / 8
+
+
+def test_pairs_of_a_crowded_coordinate_equal_all_pairs(spark):
+    from denscan.operators.neighbors import point_pairs
+
+    # Made-up points: forty on one coordinate, some beside it, one out of reach.
+    rows = [(i, None if i % 9 == 0 else "a", 5, 5) for i in range(40)] + [(40 + i, "a", 5 + i, 6) for i in range(5)]
+    points = spark.createDataFrame(rows, "point_id bigint, g string, x bigint, y bigint").selectExpr("*", "3D eps", "2 min_pts")
+    near = sorted((p, q) for p, g, x, y in rows for q, h, u, v in rows if g == h and (x - u) ** 2 + (y - v) ** 2 < 9)
+    for block_ids in (3, 1024):
+        assert sorted((r.point_id, r.neighbor_id) for r in point_pairs(points, ["g"], "point_id", block_ids=block_ids).collect()) == near
+        once = point_pairs(points, ["g"], "point_id", both_ways=False, block_ids=block_ids)
+        assert sorted((r.point_id, r.neighbor_id) for r in once.collect()) == [(p, q) for p, q in near if p < q]

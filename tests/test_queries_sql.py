@@ -34,12 +34,17 @@ CASES = [
     (jq.grid_dbscan_job, jq.GRID_DBSCAN_JOB_SQL),
     (jq.box_dbscan_job, jq.BOX_DBSCAN_JOB_SQL),
     (jq.cluster_growth_job, jq.CLUSTER_GROWTH_JOB_SQL),
+    (jq.cluster_tracks_job, jq.CLUSTER_TRACKS_JOB_SQL),
+    (jq.cluster_plot_job, jq.CLUSTER_PLOT_JOB_SQL),
+    (pq.eps_neighbors, pq.EPS_NEIGHBORS_SQL),
+    (pq.core_edges, pq.CORE_EDGES_SQL),
     (dq.noise_distances, dq.NOISE_DISTANCES_SQL),
     (dq.cluster_gaps, dq.CLUSTER_GAPS_SQL),
     (jq.dbscan_param_sweep, jq.DBSCAN_PARAM_SWEEP_SQL),
     (jq.points_upsert, jq.POINTS_UPSERT_SQL),
     (sq.streaming_line_ingest, sq.STREAMING_LINE_INGEST_SQL),
     (sq.streaming_dbscan_refresh, sq.STREAMING_DBSCAN_REFRESH_SQL),
+    (sq.streaming_daily_dbscan, sq.STREAMING_DAILY_DBSCAN_SQL),
 ]
 
 
@@ -115,6 +120,9 @@ ODD_CASES = [
     (pq.point_corrections, pq.POINT_CORRECTIONS_SQL),
     (jq.points_upsert, jq.POINTS_UPSERT_SQL),
     (pq.dbscan_points, pq.DBSCAN_POINTS_SQL),
+    (pq.eps_neighbors, pq.EPS_NEIGHBORS_SQL),
+    (jq.cluster_tracks_job, jq.CLUSTER_TRACKS_JOB_SQL),
+    (jq.cluster_plot_job, jq.CLUSTER_PLOT_JOB_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from denscan.operators.dbscan import dbscan
 from denscan.plans.job_queries import current_points, upsert_points
 from denscan.streaming.clusters import current_labels, start_cluster_refresh
+from denscan.streaming.days import published_days, start_daily_clusters
 from denscan.streaming.lines import landed_points, start_line_ingest
 
 
@@ -128,3 +129,26 @@ def test_upsert_stopped_at_any_write_loses_nothing(spark):
         assert {r.point_id: tuple(r) for r in current_points(spark, target).collect()} == expected(rows[:30])
         state = upsert_points(spark, target, second)
         assert {r.point_id: tuple(r) for r in state.collect()} == expected(rows)
+
+
+def test_days_are_published_once_with_the_rows_that_came_in_time(spark):
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    params = spark.createDataFrame([(1, "d", 4.0, 2, 10.0)], "param_id bigint, dataset string, eps double, min_pts int, grid_unit double")
+
+    def row(point, x, day, arrived):  # made-up deliveries
+        start = dt.datetime(2024, 1, 1)
+        return point, "d", x, 0, None, start + dt.timedelta(days=day), start + dt.timedelta(days=arrived), None
+
+    files = [
+        [row(1, 0, 0, 0), row(2, 50, 0, 0), row(3, 2, 1, 1)],
+        [row(2, 3, 0, 2), row(4, None, 0, 2), row(5, 9, 2, 2)],  # a correction and a late row, both in time
+        [row(6, 0, 6, 6)],  # closes the first three days
+        [row(7, 1, 0, 7), row(1, 99, 0, 7), row(8, 0, 12, 12)],  # too late for the first day
+    ]
+    seen = []
+    for rows in files:
+        spark.createDataFrame(rows, POINTS).coalesce(1).write.mode("append").parquet(src)
+        start_daily_clusters(spark, src, params, out, lateness="2 days").awaitTermination()
+        seen.append(sorted((r.day.day, r.point_id, r.cluster_id, r.is_core) for r in published_days(spark, out).collect()))
+    first = [(1, 1, 1, True), (1, 2, 1, True), (2, 3, -1, False), (3, 5, -1, False)]
+    assert seen == [[], [], first, [*first, (7, 6, -1, False)]]
