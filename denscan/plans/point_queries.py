@@ -210,7 +210,7 @@ def core_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = clustering_table(spark, tables_dir)
     flags = core_flags(materialize(coordinate_table(pts, KEYS, "point_id"), "coordinates"), KEYS)
     core_coords = flags.where("is_core").select("dataset", "x", "y")
-    cores = pts.join(core_coords, ["dataset", "x", "y"], "left_semi")
+    cores = materialize(pts.join(core_coords, ["dataset", "x", "y"], "left_semi"), "cores")
     pairs = point_pairs(cores, KEYS, "point_id", both_ways=False)
     return pairs.select(F.col("point_id").alias("src"), F.col("neighbor_id").alias("dst"))
 
