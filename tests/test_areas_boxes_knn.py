@@ -121,3 +121,17 @@ def test_narrow_halo_loses_cores(spark):
     assert exact == [(0, -1), (1, 3), (2, 3), (3, 3), (4, 3), (5, 3), (6, -1)]
     compat = sorted((r.point_id, r.cluster_id) for r in grid_dbscan_compat(pts).collect())
     assert compat == [(i, -1) for i in range(7)]
+
+
+def test_areas_of_very_different_sizes_hold_their_points(spark):
+    from denscan.operators.areas import range_join_areas
+
+    # Made-up areas: tiny ones, one without width, one over everything, one of another layout.
+    boxes = [("a", i, 10.0 * i, 10.0 * i + 3, -5.0, 4.0) for i in range(-4, 5)]
+    boxes += [("a", 50, 7.0, 7.0, -90.0, 90.0), ("a", 51, -1e6, 1e6, -1e6, 1e6), ("b", 52, 0.0, 64.0, 0.0, 64.0)]
+    places = [(layout, x, y) for layout in ("a", "b", "none") for x in range(-41, 42) for y in (-5, 0, 4, 5, 64)] + [("a", None, 0)]
+    areas = spark.createDataFrame(boxes, "layout string, area_id long, x_start double, x_end double, y_start double, y_end double")
+    points = spark.createDataFrame(places, "layout string, x long, y long")
+    got = sorted((r.layout, r.x, r.y, r.area_id) for r in range_join_areas(points, areas, "layout", "layout").collect())
+    assert got == sorted((k, x, y, i) for k, x, y in places if x is not None for layout, i, x0, x1, y0, y1 in boxes
+                         if k == layout and x0 <= x <= x1 and y0 <= y <= y1)
