@@ -34,6 +34,8 @@ HOME_ROWS = 512
 REACH = 4.0
 #: Products that are held at once.
 HELD = 1 << 22
+#: Vectors whose filters are listed at once.
+LISTED = 2048
 
 
 def codebooks(dimension: int, codewords: int) -> list[np.ndarray]:
@@ -44,14 +46,29 @@ def codebooks(dimension: int, codewords: int) -> list[np.ndarray]:
 
 
 def filters_of(units: np.ndarray, codewords: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, filters and whether it is the home, for all filters unit vectors are in."""
+    """Rows, filters and whether it is the home, for all filters unit vectors are in.
+
+    The list is decoded from the products with the codewords: each one of the
+    first half is paired with those of the second half, best first, until the
+    sum is too low.  So the work grows with the filters listed, not with all.
+    """
     low, high = codebooks(units.shape[1], codewords)
-    split = low.shape[1]
-    products = (units[:, :split] @ low.T)[:, :, None] + (units[:, split:] @ high.T)[:, None, :]
-    products = products.reshape(len(units), -1)
-    home = products.argmax(1)
+    first, second = units[:, : low.shape[1]] @ low.T, units[:, low.shape[1] :] @ high.T
+    order = np.argsort(-second, axis=1, kind="stable")
+    second = np.take_along_axis(second, order, 1)
     reach = REACH * np.sqrt(max(0.0, 1 - similarity**2) / units.shape[1])
-    row, where = np.nonzero(products >= products.max(1, keepdims=True) - reach)
+    least = first.max(1) + second[:, 0] - reach
+    home = first.argmax(1) * codewords + order[:, 0]
+    row, word = np.nonzero(first + second[:, :1] >= least[:, None])
+    rows, filters = [row], [word * codewords + order[row, 0]]
+    for place in range(1, codewords):
+        near = first[row, word] + second[row, place] >= least[row]
+        row, word = row[near], word[near]
+        if not len(row):
+            break
+        rows.append(row)
+        filters.append(word * codewords + order[row, place])
+    row, where = np.concatenate(rows), np.concatenate(filters)
     return row, where, home[row] == where
 
 
@@ -66,8 +83,8 @@ def _in_filters(vectors: DataFrame, codewords: int, similarity: float) -> DataFr
             lengths = pc.list_value_length(batch.column(3)).to_numpy()
             for dimension in np.unique(lengths).tolist():
                 same = batch.filter(pa.array(lengths == dimension))
-                for start in range(0, same.num_rows, step := max(1, HELD // codewords**2)):
-                    part = same.slice(start, step)
+                for start in range(0, same.num_rows, LISTED):
+                    part = same.slice(start, LISTED)
                     units = matrix(part.column(3)).astype(float)
                     units /= np.linalg.norm(units, axis=1, keepdims=True)
                     row, where, home = filters_of(units, codewords, similarity)
