@@ -4,14 +4,16 @@ Vectors of any length become points at one distance from the origin by an
 added coordinate.  For a query, which gets 0 there, the highest product is
 then the smallest distance.  Each vector is filed under its nearest pivot and
 its distance from it, in rings of equally many vectors.  A query first looks
-into one ring.  The k-th best score there bounds the distance that can still
-matter, and by the triangle inequality only rings whose distances from the
-pivot come that near to the query's own are opened.
+into the ring that holds itself.  The k-th best score so far bounds the distance
+that can still matter.  Around every pivot the query then opens rings inwards
+and outwards from its own distance, twice as many each time, and stops where the
+triangle inequality rules out the next one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -127,34 +129,50 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     asked = filed.join(queries.select("id"), "id", "left_semi")
     first = materialize(compare_blocks(asked, filed, **search), "first_ring")
 
-    worst = _ranked(first, k).groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
-    worst = worst.select(F.col("query_id").alias("id"), F.when(F.col("n") == k, F.col("floor")).alias("floor"))
-
-    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             points = matrix(batch.column(1)).astype(float)
-            floor = batch.column(4).to_numpy(zero_copy_only=False).astype(float)
-            floor = np.where(np.isnan(floor), -np.inf, floor)
-            limit = np.sqrt(np.maximum((points**2).sum(1) + longest - 2 * floor, 0))[:, None]
             far = _distances(points, np.zeros(len(points)), pivots)
-            slack = ROUNDING * (1 + far + np.where(np.isinf(limit), 0, limit)) + 1e-6
-            row = np.repeat(np.arange(len(points)), len(pivots))
-            columns = [batch.column(i).take(pa.array(row)) for i in range(4)]
-            columns.append(pa.array(np.tile(np.arange(len(pivots), dtype=np.int32), len(points))))
-            columns += [pa.array((far - limit - slack).ravel()), pa.array((far + limit + slack).ravel())]
-            yield pa.record_batch(columns, names=["id", "vector", "own_pivot", "own_ring", "pivot", "low", "high"])
-
-    schema = "id long, vector array<long>, own_pivot int, own_ring int, pivot int, low double, high double"
+            columns = [np.repeat(batch.column(0).to_numpy(), len(pivots)), np.tile(np.arange(len(pivots), dtype=np.int32), len(points))]
+            columns += [far.ravel(), np.repeat((points**2).sum(1), len(pivots))]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["id", "pivot", "far", "squared"])
+
+    # The rings of a pivot cut all distances from it into ranges, one of which holds the query's.
+    outwards = Window.partitionBy("pivot").orderBy("ring")
     rings = index.groupBy(*keys).agg(F.min("radius").alias("inner"), F.max("radius").alias("outer"))
-    opened = (
-        asked.join(worst, "id", "left")
-        .mapInArrow(reach, schema)
-        .join(rings, "pivot")
-        .where((F.col("outer") >= F.col("low")) & (F.col("inner") <= F.col("high")))
-        .where((F.col("pivot") != F.col("own_pivot")) | (F.col("ring") != F.col("own_ring")))
-        .select("id", "vector", *keys)
-    )
-    rest = compare_blocks(materialize(opened, "opened_rings"), filed, **search)
-    return _ranked(first.unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
+    rings = materialize(rings.withColumn("next_inner", F.lead("inner").over(outwards)), "rings")
+    starts = rings.select(F.col("pivot").alias("at"), F.col("ring").alias("start"), "inner", "next_inner")
+    here = (F.col("start") == 0) | (F.col("far") >= F.col("inner"))
+    here &= F.col("next_inner").isNull() | (F.col("far") < F.col("next_inner"))
+    near = asked.select("id", "vector").mapInArrow(measure, "id long, pivot int, far double, squared double")
+    near = near.join(starts, (F.col("pivot") == F.col("at")) & here)
+    near = materialize(near.select("id", "pivot", "far", "squared", "start"), "pivot_distances")
+
+    askers = asked.select("id", "vector", F.col("pivot").alias("own_pivot"), F.col("ring").alias("own_ring"))
+    best = materialize(_ranked(first, k), "best")
+    for step in count():
+        floors = best.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("floor"), F.count("*").alias("n"))
+        # Without k scores nothing is ruled out.
+        limit = F.when(F.col("n") == k, F.sqrt(F.greatest(F.lit(0.0), F.col("squared") + longest - 2 * F.col("floor"))))
+        slack = ROUNDING * (1 + F.col("far") + F.col("limit")) + 1e-6
+        away = F.sequence(F.lit(2**step - 1), F.lit(2 ** (step + 1) - 2))
+        ahead = near.join(floors, "id", "left").withColumn("limit", limit).withColumn("slack", slack)
+        ahead = ahead.withColumn("away", F.explode(away)).withColumn(
+            "ring", F.explode(F.array_distinct(F.array(F.col("start") - F.col("away"), F.col("start") + F.col("away"))))
+        )
+        within = (F.col("outer") >= F.col("far") - F.col("limit") - F.col("slack")) & (
+            F.col("inner") <= F.col("far") + F.col("limit") + F.col("slack")
+        )
+        opened = ahead.join(rings, keys).where(F.col("limit").isNull() | within).select("id", *keys)
+        opened = materialize(opened, "opened_rings")
+        if opened.isEmpty():
+            return best.select("query_id", "rank", "vec_id", "score")
+        # Farther rings matter only around pivots where some ring was still near enough.
+        near = materialize(near.join(opened.select("id", "pivot"), ["id", "pivot"], "left_semi"), "pivot_distances")
+        own = (F.col("pivot") == F.col("own_pivot")) & (F.col("ring") == F.col("own_ring"))
+        homes = opened.join(askers, "id").where(~own).select("id", "vector", *keys)
+        guests = filed.join(opened.select(*keys).distinct(), keys, "left_semi").select("id", "vector", *keys)
+        more = compare_blocks(homes, guests, **search)
+        best = materialize(_ranked(best.drop("rank").unionByName(more), k), "best")

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from denscan.llm import blocks
-from denscan.llm.embedding_duplicates import vector_duplicates
+from denscan.llm import blocks, vector_search
+from denscan.llm.embedding_duplicates import REACH, codebooks, filters_of, vector_duplicates
 from denscan.llm.simhash import fingerprint, first_of_each, near_duplicates, near_pairs
 from denscan.llm.vector_search import highest_products, quantized
 
@@ -100,7 +100,22 @@ def test_vector_duplicates(spark, monkeypatch, rows):
     assert vector_duplicates(table.limit(0), 0.98).count() == 0
 
 
-def test_highest_products(spark):
+@pytest.mark.parametrize("codewords", [4, 30])
+def test_listed_filters_equal_all_products(codewords):
+    units = np.random.default_rng(codewords).standard_normal((200, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    low, high = codebooks(16, codewords)
+    products = ((units[:, :8] @ low.T)[:, :, None] + (units[:, 8:] @ high.T)[:, None, :]).reshape(200, -1)
+    near = products >= products.max(1, keepdims=True) - REACH * np.sqrt((1 - 0.98**2) / 16)
+    row, where, home = filters_of(units, codewords, 0.98)
+    assert sorted(zip(row, where)) == list(zip(*np.nonzero(near)))
+    assert dict(zip(row[home], where[home])) == dict(enumerate(products.argmax(1))) and home.sum() == 200
+
+
+@pytest.mark.parametrize("ring_rows", [2048, 3])
+def test_highest_products(spark, monkeypatch, ring_rows):
+    monkeypatch.setattr(vector_search, "RING_ROWS", ring_rows)
+    monkeypatch.setattr(vector_search, "PIVOTS", 32 if ring_rows > 3 else 4)
     made = made_vectors(np.random.default_rng(3))
     table = spark.createDataFrame(made, "vec_id long, embedding array<float>, label int")
     whole = quantized(table, 256, "vec_id", "embedding")
