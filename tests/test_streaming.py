@@ -8,10 +8,12 @@ import datetime as dt
 import random
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from denscan.operators.dbscan import dbscan
 from denscan.plans.job_queries import current_points, upsert_points
+from denscan.plans.stream_queries import streaming_daily_dbscan, streaming_dbscan_refresh
 from denscan.streaming.clusters import current_labels, start_cluster_refresh
 from denscan.streaming.days import published_days, start_daily_clusters
 from denscan.streaming.lines import landed_points, start_line_ingest
@@ -152,3 +154,21 @@ def test_days_are_published_once_with_the_rows_that_came_in_time(spark):
         seen.append(sorted((r.day.day, r.point_id, r.cluster_id, r.is_core) for r in published_days(spark, out).collect()))
     first = [(1, 1, 1, True), (1, 2, 1, True), (2, 3, -1, False), (3, 5, -1, False)]
     assert seen == [[], [], first, [*first, (7, 6, -1, False)]]
+
+
+def test_streams_read_tables_stored_as_one_file_or_as_a_folder(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, "d", i, 0, None, start + dt.timedelta(days=60 * (i > 4)), start, None) for i in range(6)]
+    params = spark.createDataFrame([(1, "d", 4.0, 2, 10.0)], "param_id bigint, dataset string, eps double, min_pts int, grid_unit double")
+    tables = {"points": spark.createDataFrame(rows, POINTS), "param_sets": params}
+    for stored_as_folder in (False, True):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for name, table in tables.items():
+            if stored_as_folder:
+                table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+            else:
+                pq.write_table(table.toArrow(), f"{folder}/{name}.parquet")
+        labels = streaming_dbscan_refresh(spark, folder).collect()
+        assert sorted(map(tuple, labels)) == [(i, "d", 0, True) for i in range(6)]
+        days = streaming_daily_dbscan(spark, folder).collect()
+        assert sorted((r.point_id, r.cluster_id) for r in days) == [(i, 0) for i in range(5)]
