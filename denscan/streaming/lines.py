@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from denscan.session import path_exists
+from denscan.sources.points import table_stream
 from denscan.sources.text import parsed_columns
 
 LINE_STREAM_SCHEMA = T.StructType([
@@ -60,15 +61,10 @@ def _land(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def start_line_ingest(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None, file_filter: str | None = None):
     """Start the ingestion stream from the parquet line files in the folder
-    ``source`` (only those matching ``file_filter`` when given)
+    ``source`` (only the table ``file_filter`` when given)
     into ``out_dir`` (points/, quarantine/, _checkpoint/).  Returns the
     streaming query; with ``available_now`` it stops after what exists."""
-    reader = spark.readStream.schema(LINE_STREAM_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    stream = reader.parquet(source)
+    stream = table_stream(spark, source, LINE_STREAM_SCHEMA, file_filter, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, bid: _land(df, bid, out_dir)).option(
         "checkpointLocation", f"{out_dir}/_checkpoint"
     )

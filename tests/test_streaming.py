@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from denscan.operators.dbscan import dbscan
 from denscan.plans.job_queries import current_points, upsert_points
-from denscan.plans.stream_queries import streaming_daily_dbscan, streaming_dbscan_refresh
+from denscan.plans.stream_queries import streaming_daily_dbscan, streaming_dbscan_refresh, streaming_line_ingest
 from denscan.streaming.clusters import current_labels, start_cluster_refresh
 from denscan.streaming.days import published_days, start_daily_clusters
 from denscan.streaming.lines import landed_points, start_line_ingest
@@ -157,10 +157,11 @@ def test_days_are_published_once_with_the_rows_that_came_in_time(spark):
 
 
 def test_streams_read_tables_stored_as_one_file_or_as_a_folder(spark):
+    lines = spark.createDataFrame([("f", 1, "1 2"), ("f", 2, "no point"), ("g", 1, "3 4")], "file_name string, line_no bigint, value string")
     start = dt.datetime(2024, 1, 1)
     rows = [(i, "d", i, 0, None, start + dt.timedelta(days=60 * (i > 4)), start, None) for i in range(6)]
     params = spark.createDataFrame([(1, "d", 4.0, 2, 10.0)], "param_id bigint, dataset string, eps double, min_pts int, grid_unit double")
-    tables = {"points": spark.createDataFrame(rows, POINTS), "param_sets": params}
+    tables = {"point_lines": lines, "points": spark.createDataFrame(rows, POINTS), "param_sets": params}
     for stored_as_folder in (False, True):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         for name, table in tables.items():
@@ -168,6 +169,8 @@ def test_streams_read_tables_stored_as_one_file_or_as_a_folder(spark):
                 table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
             else:
                 pq.write_table(table.toArrow(), f"{folder}/{name}.parquet")
+        landed = streaming_line_ingest(spark, folder).collect()
+        assert sorted(map(tuple, landed)) == [("f", 1, 1, 2), ("g", 1, 3, 4)]
         labels = streaming_dbscan_refresh(spark, folder).collect()
         assert sorted(map(tuple, labels)) == [(i, "d", 0, True) for i in range(6)]
         days = streaming_daily_dbscan(spark, folder).collect()
