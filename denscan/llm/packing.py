@@ -3,7 +3,8 @@
 A grouping genetic algorithm: a solution is a set of sequences, each a group
 of pieces.  Crossover puts the fullest sequences of one solution whole into
 another, drops the sequences there that share a piece with them, and puts the
-pieces this displaces where they fit best.
+pieces this displaces where they fit best.  The search goes on until no packing
+can have fewer sequences, or until many children in a row bring nothing better.
 
 The pieces are dealt into districts of bounded size.  Each district is solved
 by several islands with populations of their own, and between epochs every
@@ -16,7 +17,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,8 +34,9 @@ from denscan.session import materialize
 DISTRICT = 2048
 ISLANDS = 2
 EPOCHS = 2
-POPULATION = 3
-CHILDREN = 4
+POPULATION = 16
+#: Children in a row without a better solution after which an island rests.
+PATIENCE = 100
 
 #: The id after every document.
 END = 0
@@ -85,16 +87,21 @@ def tokenized_pieces(
 
 
 class Sequences:
-    """One solution: groups of pieces, open ones sorted by the room left."""
+    """One solution: numbered groups of pieces, and the room left in each, sorted."""
 
     def __init__(self, lengths: list[int], capacity: int):
         self.lengths, self.capacity = lengths, capacity
-        self.groups: list[list[int]] = []
+        self.groups: dict[int, tuple[int, ...]] = {}
+        self.home = [-1] * len(lengths)
         self.room: list[tuple[int, int]] = []
+        self.next = 0
 
-    def add_group(self, pieces: list[int]) -> None:
-        insort(self.room, (self.capacity - sum(self.lengths[p] for p in pieces), len(self.groups)))
-        self.groups.append(list(pieces))
+    def add_group(self, pieces: tuple[int, ...]) -> None:
+        insort(self.room, (self.capacity - sum(self.lengths[p] for p in pieces), self.next))
+        self.groups[self.next] = pieces
+        for piece in pieces:
+            self.home[piece] = self.next
+        self.next += 1
 
     def best_fit(self, pieces: list[int]) -> None:
         """Put each piece, the longest first, where it leaves the least room."""
@@ -102,37 +109,58 @@ class Sequences:
             length = self.lengths[piece]
             at = bisect_left(self.room, (length, -1))
             if at == len(self.room):
-                self.add_group([piece])
+                self.add_group((piece,))
                 continue
             left, group = self.room.pop(at)
-            self.groups[group].append(piece)
-            if left > length:
-                insort(self.room, (left - length, group))
+            self.groups[group] += (piece,)
+            self.home[piece] = group
+            insort(self.room, (left - length, group))
+
+    def without(self, groups: set[int]) -> Sequences:
+        """A copy that lacks some groups."""
+        rest = Sequences(self.lengths, self.capacity)
+        rest.groups = {group: pieces for group, pieces in self.groups.items() if group not in groups}
+        rest.room = [entry for entry in self.room if entry[1] not in groups]
+        rest.home, rest.next = self.home.copy(), self.next
+        return rest
 
     def fitness(self) -> float:
-        """Fewer sequences, then fuller ones: the sum of squared fills."""
-        filled = [sum(self.lengths[p] for p in group) / self.capacity for group in self.groups]
-        return sum(x * x for x in filled) / max(1, len(filled)) - len(filled)
+        """Fewer sequences, then fuller ones: the mean of squared fills."""
+        filled = [self.capacity - left for left, _ in self.room]
+        return sum(x * x for x in filled) / (max(1, len(filled)) * self.capacity**2) - len(filled)
 
 
 def crossover(one: Sequences, other: Sequences, rng: np.random.Generator) -> Sequences:
-    """Whole well-filled sequences of ``other`` among those of ``one``."""
-    filled = [sum(one.lengths[p] for p in group) for group in other.groups]
-    fullest = np.argsort(filled)[::-1][: max(1, len(filled) // 2)]
-    injected = [other.groups[i] for i in fullest if rng.random() < 0.5]
+    """Some whole well-filled sequences of ``other`` among those of ``one``."""
+    fullest = max(1, len(other.room) // 2)
+    picked = rng.integers(fullest, size=-(-fullest // 2))
+    injected = [other.groups[other.room[i][1]] for i in set(picked.tolist())]
     taken = {p for group in injected for p in group}
-    child, displaced = Sequences(one.lengths, one.capacity), []
+    dropped = {one.home[p] for p in taken}
+    child = one.without(dropped)
     for group in injected:
         child.add_group(group)
-    for group in one.groups:
-        if taken.isdisjoint(group):
-            child.add_group(group)
-        else:
-            displaced += [p for p in group if p not in taken]
-    child.best_fit(displaced)
+    child.best_fit([p for group in dropped for p in one.groups[group] if p not in taken])
     return child
 
 
+def least_sequences(lengths: list[int], capacity: int) -> int:
+    """A number of sequences that no packing can go below.
+
+    Pieces over half the capacity need a sequence each.  Pieces of at least k
+    tokens can share one only with pieces up to ``capacity - k``; whatever does
+    not fit beside those needs more.  The best k counts.
+    """
+    sizes = np.sort(np.asarray(lengths, np.int64))
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    k = np.unique(np.append(sizes[sizes <= capacity // 2], 0))
+    half = np.searchsorted(sizes, capacity // 2, "right")
+    lone = np.searchsorted(sizes, capacity - k, "right")
+    small = total[half] - total[np.searchsorted(sizes, k)]
+    room = (lone - half) * capacity - (total[lone] - total[half])
+    return int((len(sizes) - half + np.maximum(0, -((room - small) // capacity))).max())
+
+
 def evolve(lengths: list[int], capacity: int, known: list[np.ndarray], seed: int) -> np.ndarray:
     """The best sequence number of each piece, starting from known solutions."""
     rng = np.random.default_rng(seed)
@@ -141,26 +169,29 @@ def evolve(lengths: list[int], capacity: int, known: list[np.ndarray], seed: int
         solution = Sequences(lengths, capacity)
         order = np.argsort(numbers, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1):
-            solution.add_group(group.tolist())
+            solution.add_group(tuple(group.tolist()))
         population.append(solution)
-    while len(population) < POPULATION:
+    least = least_sequences(lengths, capacity)
+    while len(population) < POPULATION and all(len(solution.groups) > least for solution in population):
         solution = Sequences(lengths, capacity)
         first = rng.permutation(len(lengths))[: len(lengths) // 8 * len(population)]
         for part in np.array_split(first, max(1, len(first) // 256)):
             solution.best_fit(part.tolist())
         solution.best_fit(np.setdiff1d(np.arange(len(lengths)), first).tolist())
         population.append(solution)
-    least = -(-sum(lengths) // capacity)
-    population.sort(key=Sequences.fitness, reverse=True)
-    for _ in range(CHILDREN):
-        if len(population[0].groups) == least:
+    ranked = sorted(((solution.fitness(), i, solution) for i, solution in enumerate(population)), reverse=True)
+    barren = 0
+    for number in count(len(ranked)):
+        best = ranked[0][0]
+        if len(ranked[0][2].groups) <= least or barren == PATIENCE:
             break
-        one, other = rng.choice(len(population), 2, replace=False)
-        population.append(crossover(population[one], population[other], rng))
-        population = sorted(population, key=Sequences.fitness, reverse=True)[:POPULATION]
+        one, other = rng.choice(len(ranked), 2, replace=False)
+        child = crossover(ranked[one][2], ranked[other][2], rng)
+        ranked = sorted([*ranked, (child.fitness(), number, child)], reverse=True)[:POPULATION]
+        barren = 0 if ranked[0][0] > best else barren + 1
     numbers = np.empty(len(lengths), np.int32)
-    for number, group in enumerate(population[0].groups):
-        numbers[group] = number
+    for number, group in enumerate(ranked[0][2].groups.values()):
+        numbers[list(group)] = number
     return numbers
 
 
