@@ -200,3 +200,13 @@ def test_pairs_of_a_crowded_coordinate_equal_all_pairs(spark):
         assert sorted((r.point_id, r.neighbor_id) for r in point_pairs(points, ["g"], "point_id", block_ids=block_ids).collect()) == near
         once = point_pairs(points, ["g"], "point_id", both_ways=False, block_ids=block_ids)
         assert sorted((r.point_id, r.neighbor_id) for r in once.collect()) == [(p, q) for p, q in near if p < q]
+
+
+def test_points_are_compared_after_the_last_shuffle(spark):
+    from denscan.operators.neighbors import point_pairs
+
+    points = spark.range(50).selectExpr("'a' AS g", "id AS point_id", "id % 7 AS x", "id AS y", "3D AS eps", "2 AS min_pts")
+    for both_ways in (True, False):
+        plan = point_pairs(points, ["g"], "point_id", both_ways)._jdf.queryExecution().executedPlan().toString()
+        compared = plan.split("Join")[0]  # the steps that follow the last join
+        assert "Exchange" not in compared and "Filter" in compared and "a_x" in compared and "b_x" in compared
