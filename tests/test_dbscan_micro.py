@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from denscan.operators.dbscan import dbscan
-from denscan.operators.neighbors import coordinate_table, near_cells, neighbor_counts
+from denscan.operators.neighbors import cell_parts, coordinate_table, core_flags, near_cells, near_parts, neighbor_counts
 
 
 def make_points(spark, coords, eps, min_pts, dataset="d"):
@@ -189,6 +189,22 @@ def test_neighbor_counts_of_a_dense_pile_list_few_pairs(spark):
     assert len(levels) > 2 and listed < n * n / 8
 
 
+def test_sparse_points_beside_a_crowded_cell_meet_its_parts(spark):
+    rng = np.random.default_rng(4)
+    pile = np.concatenate([rng.integers(0, 42, (3000, 2)), rng.integers(-90, 130, (150, 2))])
+    rows = [(i, int(x), int(y), 60.0, 40) for i, (x, y) in enumerate(pile)]
+    points = spark.createDataFrame(rows, "point_id bigint, x bigint, y bigint, eps double, min_pts int")
+    coords = coordinate_table(points, [], "point_id").cache()
+    near = (((pile[:, None] - pile[None]) ** 2).sum(2) < 3600).sum(1)
+    flags = {(r.x, r.y): r.is_core for r in core_flags(coords, []).collect()}
+    assert flags == dict(zip(map(tuple, pile.tolist()), (near >= 40).tolist()))
+    assert 0 < sum(flags.values()) < len(flags)
+    # However many points the crowded cell holds, a sparse one meets at most 16 rows of it.
+    sparse = coords.where("cx != 0 or cy != 0")
+    met = near_parts(sparse, cell_parts(coords.where("cx = 0 and cy = 0"), []), [])
+    assert met.groupBy("x", "y").count().agg({"count": "max"}).first()[0] <= 16
+
+
 def test_pairs_of_a_crowded_coordinate_equal_all_pairs(spark):
     from denscan.operators.neighbors import point_pairs
 
