@@ -189,6 +189,17 @@ def test_neighbor_counts_of_a_dense_pile_list_few_pairs(spark):
     assert len(levels) > 2 and listed < n * n / 8
 
 
+def test_neighbor_counts_of_crowded_tiles_equal_those_counted_in_one_task(spark):
+    rng = np.random.default_rng(3)
+    pile = np.concatenate([rng.normal(0, 30, (1500, 2)), rng.normal(500, 200, (500, 2))]).round().astype(int)
+    rows = [(i, int(x), int(y), 60.0, 5) for i, (x, y) in enumerate(pile)]
+    points = spark.createDataFrame(rows, "point_id bigint, x bigint, y bigint, eps double, min_pts int")
+    coords = coordinate_table(points, [], "point_id").cache()
+    near = dict(zip(map(tuple, pile.tolist()), (((pile[:, None] - pile[None]) ** 2).sum(2) < 3600).sum(1).tolist()))
+    for held in (1 << 20, 800):
+        assert {(r.x, r.y): r.n_neighbors for r in neighbor_counts(coords, [], held).collect()} == near
+
+
 def test_sparse_points_beside_a_crowded_cell_meet_its_parts(spark):
     rng = np.random.default_rng(4)
     pile = np.concatenate([rng.integers(0, 42, (3000, 2)), rng.integers(-90, 130, (150, 2))])
