@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import math
 import random
+from time import process_time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from denscan.operators.areas import assign_grid, extents, grid_shape
 from denscan.operators.boxes import eps_boxes, greedy_cut
+from denscan.operators.discs import kth_squared
 from denscan.operators.knn import kth_distances
 from denscan.plans.job_queries import grid_dbscan, grid_dbscan_compat
 
@@ -98,6 +100,25 @@ def test_kth_distances_equal_brute_force(spark):
             assert (got is None and w is None) or abs(got - w) < 1e-9, (k, x, y, got, w)
 
 
+def test_kth_distances_of_crowded_tiles_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    coords = np.concatenate([rng.normal(0, 12, (1500, 2)), rng.normal(150, 4, (300, 2)), rng.integers(-900, 900, (60, 2))]).round().astype(int)
+    pts = _points(spark, coords, 30, 6, dataset=None).withColumns({"k": F.lit(5), "side": F.col("eps")})
+    want = dict(zip(map(tuple, coords.tolist()), np.sort(((coords[:, None] - coords[None]) ** 2).sum(2), axis=1)[:, 5].tolist()))
+    for held in (1 << 20, 100):  # with 100 a shorter reach comes first, and some tiles still hold more
+        assert {(r.x, r.y): r.squared for r in kth_distances(pts, ["dataset"], held=held).collect()} == want
+
+
+def test_kth_distances_compare_dense_points_without_shuffling_pairs():
+    rng = np.random.default_rng(8)
+    x, y = np.unique(rng.integers(0, 3000, (60_000, 2)), axis=0).T
+    began = process_time()
+    squared = kth_squared(x, y, x, y, np.ones(len(x), int), 4, 1000.0)
+    assert process_time() - began < 20  # all pairs within reach would be 1e9
+    some = np.arange(0, len(x), 997)
+    assert np.array_equal(squared[some], np.sort((x - x[some, None]) ** 2 + (y - y[some, None]) ** 2, axis=1)[:, 4])
+
+
 def test_kth_distances_null_when_too_few(spark):
     pts = _points(spark, [(0, 0), (3, 4)], 10, 3).withColumn("k", F.lit(2)).withColumn("side", F.lit(2.5))
     assert [r.kdist for r in kth_distances(pts, ["dataset"]).collect()] == [None, None]
