@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from itertools import chain, count, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -214,16 +213,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFr
         F.array().cast("array<int>").alias("sequences"),
     )
 
-    def epoch(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(name, ignore_index=True)
-        known = list(np.stack(rows["sequences"]).T) if len(rows["sequences"][0]) else []
-        seed = [int(rows["district"][0]), int(rows["island"][0]), len(known)]
-        best = evolve(rows["length"].tolist(), capacity, known, seed)
-        return rows.assign(sequences=[[x] for x in best.tolist()])
+    def epoch(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(column, "ascending") for column in name])
+        known = list(rows["sequences"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T)
+        seed = [rows["district"][0].as_py(), rows["island"][0].as_py(), len(known)]
+        best = evolve(rows["length"].to_pylist(), capacity, known, seed)
+        one_each = pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32), best)
+        return rows.drop_columns("sequences").append_column("sequences", one_each)
 
     group = ["district", "island", *name, "length"]
     for number in range(EPOCHS):
-        state = materialize(state.groupBy("district", "island").applyInPandas(epoch, solved), "packing")
+        state = materialize(state.groupBy("district", "island").applyInArrow(epoch, solved), "packing")
         if number < EPOCHS - 1:  # every island also gets the best solution of the one before it
             guests = state.withColumn("island", (F.col("island") + 1) % ISLANDS)
             both = state.withColumn("guest", F.lit(0)).unionByName(guests.withColumn("guest", F.lit(1)))
