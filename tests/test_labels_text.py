@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from denscan.operators import labels as lab
 from denscan.operators.components import connected_components
-from denscan.sources.text import parse_lines, parsed_columns
+from denscan.plans import text_queries
+from denscan.sources.text import LINE_SCHEMA, parse_lines, parsed_columns
 
 
 def test_merge_label_sets_transitive(spark):
@@ -68,3 +69,21 @@ def test_line_separators_of_other_kinds_are_no_blanks(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
     got = {r.line_no: (r.valid, r.blank, r.x) for r in parsed_columns(lines).collect()}
     assert got == {1: (True, False, 1), 2: (False, False, None), 3: (False, False, None), 4: (False, True, None)}
+
+
+def test_text_job_clusters_files_by_number(spark, tmp_path, monkeypatch):
+    kinds, cluster = [], text_queries.dbscan
+
+    def spy(points, keys, *more):
+        kinds.extend(dict(points.dtypes)[key] for key in keys)
+        return cluster(points, keys, *more)
+
+    monkeypatch.setattr(text_queries, "dbscan", spy)
+    names = [f"landing/a/{'long' * 40}/{i}.txt" for i in range(2)]
+    rows = [(name, n, f"{10 * n} {i}") for i, name in enumerate(names) for n in (1, 2, 9)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{tmp_path}/point_lines.parquet")
+    params = spark.createDataFrame([(1, "a", 15.0, 2, 100.0)], "param_id bigint, dataset string, eps double, min_pts int, grid_unit double")
+    params.write.parquet(f"{tmp_path}/param_sets.parquet")
+    got = {(r.file_name, r.line_no, r.cluster_id) for r in text_queries.text_dbscan_job(spark, str(tmp_path)).collect()}
+    assert got == {(name, n, c) for name in names for n, c in ((1, 1), (2, 1), (9, -1))}
+    assert kinds == ["bigint"]
