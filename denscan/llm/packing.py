@@ -95,8 +95,11 @@ class Sequences:
         self.room: list[tuple[int, int]] = []
         self.next = 0
 
-    def add_group(self, pieces: tuple[int, ...]) -> None:
-        insort(self.room, (self.capacity - sum(self.lengths[p] for p in pieces), self.next))
+    def add_group(self, pieces: tuple[int, ...], left: int | None = None) -> None:
+        """A new group of pieces; ``left`` is the room in it where that is known."""
+        if left is None:
+            left = self.capacity - sum(map(self.lengths.__getitem__, pieces))
+        insort(self.room, (left, self.next))
         self.groups[self.next] = pieces
         for piece in pieces:
             self.home[piece] = self.next
@@ -104,16 +107,17 @@ class Sequences:
 
     def best_fit(self, pieces: list[int]) -> None:
         """Put each piece, the longest first, where it leaves the least room."""
-        for piece in sorted(pieces, key=self.lengths.__getitem__, reverse=True):
-            length = self.lengths[piece]
-            at = bisect_left(self.room, (length, -1))
-            if at == len(self.room):
-                self.add_group((piece,))
+        lengths, room, groups, home = self.lengths, self.room, self.groups, self.home
+        for piece in sorted(pieces, key=lengths.__getitem__, reverse=True):
+            length = lengths[piece]
+            at = bisect_left(room, (length,))
+            if at == len(room):
+                self.add_group((piece,), self.capacity - length)
                 continue
-            left, group = self.room.pop(at)
-            self.groups[group] += (piece,)
-            self.home[piece] = group
-            insort(self.room, (left - length, group))
+            left, group = room.pop(at)
+            groups[group] += (piece,)
+            home[piece] = group
+            insort(room, (left - length, group), 0, at)
 
     def without(self, groups: set[int]) -> Sequences:
         """A copy that lacks some groups."""
@@ -133,12 +137,12 @@ def crossover(one: Sequences, other: Sequences, rng: np.random.Generator) -> Seq
     """Some whole well-filled sequences of ``other`` among those of ``one``."""
     fullest = max(1, len(other.room) // 2)
     picked = rng.integers(fullest, size=-(-fullest // 2))
-    injected = [other.groups[other.room[i][1]] for i in set(picked.tolist())]
-    taken = {p for group in injected for p in group}
+    injected = [(other.groups[group], left) for left, group in map(other.room.__getitem__, set(picked.tolist()))]
+    taken = {p for group, _ in injected for p in group}
     dropped = {one.home[p] for p in taken}
     child = one.without(dropped)
-    for group in injected:
-        child.add_group(group)
+    for group, left in injected:
+        child.add_group(group, left)
     child.best_fit([p for group in dropped for p in one.groups[group] if p not in taken])
     return child
 

@@ -35,6 +35,11 @@ def gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return ids[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
+def strings(words: pa.Array) -> list[str]:
+    """The words as Python strings, made all at once, which is faster than one by one."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordIds:
     """The ids of all words met so far: ``sizes[slot]`` ids from ``starts[slot]`` in ``ids``."""
 
@@ -70,7 +75,7 @@ class WordIds:
     def _slots_of(self, words: pa.Array) -> np.ndarray:
         if len(self.slots) > CACHE_WORDS:
             self.clear()
-        names = words.to_pylist()
+        names = strings(words)
         slots = np.fromiter(map(self.slots.get, names, repeat(-1)), np.int64, len(names))
         new = slots < 0
         if new.any():
@@ -89,12 +94,12 @@ class WordIds:
     def _encode_other(self, words: pa.Array, letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, and how many each has."""
         tokenizer = self.letters if letters else self.whole
-        each = [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        each = [e.ids for e in tokenizer.encode_batch_fast(strings(words), add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))
 
     def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for words of small letters: as one text, cut after the tokens that end a word."""
-        text = " ".join(words.to_pylist())
+        text = " ".join(strings(words))
         ids = np.array(self.letters.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.last[ids]) + 1
         if len(ends) != len(words) or len(ends) and ends[-1] != len(ids):
