@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from denscan.operators import discs
 from denscan.operators.dbscan import dbscan
 from denscan.operators.neighbors import cell_parts, coordinate_table, core_flags, near_cells, near_parts, neighbor_counts
 
@@ -237,3 +238,18 @@ def test_points_are_compared_after_the_last_shuffle(spark):
         plan = point_pairs(points, ["g"], "point_id", both_ways)._jdf.queryExecution().executedPlan().toString()
         compared = plan.split("Join")[0]  # the steps that follow the last join
         assert "Exchange" not in compared and "Filter" in compared and "a_x" in compared and "b_x" in compared
+
+
+def test_disc_counts_take_scattered_coordinates_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    pile, fringe = rng.normal(0, 60, (9000, 2)), rng.uniform(-600, 600, (3000, 2))
+    at, w = np.unique(np.concatenate([pile, fringe]).round().astype(int), axis=0, return_counts=True)
+    inner = at[:, 0] < 100
+    compared, calls = discs.weights_within, []
+    monkeypatch.setattr(discs, "weights_within", lambda *args: calls.append(1) or compared(*args))
+    for eps in (150.0, 149.5):
+        calls.clear()
+        counts = discs.disc_counts(at[:, 0], at[:, 1], w, inner, eps)[inner]
+        near = [w[((at - a) ** 2).sum(1) < eps**2].sum() for a in at[inner]]
+        assert (counts == near).all()
+        assert len(calls) < inner.sum() / 20
